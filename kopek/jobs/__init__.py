@@ -1,0 +1 @@
+"""The three batch jobs: balance report, tag frequency and file packing."""

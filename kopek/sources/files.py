@@ -145,3 +145,26 @@ def decode_whole_files(files: DataFrame) -> DataFrame:
 
 def _escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``*.html`` file under ``folder``, at any depth: ``filename``, ``body``.
+
+    Hidden files and folders (``_``/``.``) are skipped.  Each page is one row,
+    so its lines can be numbered and scanned without a shuffle.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.html")
+        .load(folder)
+        .select(F.col("path").alias("filename"), F.col("content").alias("body"))
+    )
+
+
+def below(root: str, col: str = "filename") -> F.Column:
+    """The part of a full file location below the folder ``root``."""
+    prefix = root.rstrip("/") + "/"
+    return F.when(
+        F.col(col).startswith(prefix), F.substring(F.col(col), len(prefix) + 1, 1 << 30)
+    ).otherwise(F.col(col))
