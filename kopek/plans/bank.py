@@ -307,3 +307,30 @@ def balance_report_as_of_at(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_latest_totals_at(spark: SparkSession, root: str) -> DataFrame:
     return customer_latest_totals(BankTables.from_parquet(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Queries kept as stored SQL text (``kopek/sql``)
+
+
+def customer_accounts_sql(t: BankTables) -> DataFrame:
+    """Customer accounts from the stored ``customer_accounts.sql``, sorted by name."""
+    from kopek.sources.sql_files import run_sql_file
+
+    spark = t.customers.sparkSession
+    return run_sql_file(spark, "customer_accounts", customers=t.customers, accounts=t.accounts)
+
+
+def latest_balance_sql(t: BankTables) -> DataFrame:
+    """Unrounded latest balance per account from the stored ``latest_balance.sql``."""
+    from kopek.sources.sql_files import run_sql_file
+
+    return run_sql_file(t.balances.sparkSession, "latest_balance", balance=t.balances)
+
+
+def customer_accounts_sql_at(spark: SparkSession, root: str) -> DataFrame:
+    return customer_accounts_sql(BankTables.from_parquet(spark, root))
+
+
+def latest_balance_sql_at(spark: SparkSession, root: str) -> DataFrame:
+    return latest_balance_sql(BankTables.from_parquet(spark, root))

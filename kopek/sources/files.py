@@ -45,7 +45,7 @@ def _hidden(name: str) -> bool:
     return name.startswith("_") or name.startswith(".")
 
 
-def _filesystem(spark: SparkSession, folder: str):
+def hadoop_filesystem(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -55,7 +55,7 @@ def _filesystem(spark: SparkSession, folder: str):
 
 def qualified_folder(spark: SparkSession, folder: str) -> str:
     """The folder's full location with its scheme, as file paths report it."""
-    return _filesystem(spark, folder)[1].toString()
+    return hadoop_filesystem(spark, folder)[1].toString()
 
 
 def select_files(spark: SparkSession, folder: str, mask: str = "*") -> list[FileEntry]:
@@ -65,7 +65,7 @@ def select_files(spark: SparkSession, folder: str, mask: str = "*") -> list[File
     selected, so a job never silently writes an empty table.
     """
     pattern = re.compile(glob_to_regex(mask))
-    fs, root = _filesystem(spark, folder)
+    fs, root = hadoop_filesystem(spark, folder)
     if not fs.exists(root):
         raise FileNotFoundError(f"input folder does not exist: {folder}")
     picked: list[FileEntry] = []

@@ -1,0 +1 @@
+"""Structured Streaming versions of the latest balance, tag counts and file packing."""

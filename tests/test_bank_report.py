@@ -32,3 +32,14 @@ def test_query_matches_sql(spark, name, scale):
     root = table_root(scale)
     rows = assert_same_rows(QUERIES[name](spark, root), root, check_sql(name))
     assert rows > 0
+
+
+@pytest.mark.parametrize("name", ["customer_accounts_sql", "latest_balance_sql"])
+def test_stored_sql_queries(spark, name):
+    root = table_root("sf0.01")
+    df = getattr(bank, f"{name}_at")(spark, root)
+    assert_same_rows(df, root, check_sql(name))
+    rows = df.collect()
+    key = "name" if name.startswith("customer") else "id"
+    values = [r[key] for r in rows if r[key] is not None]
+    assert values == sorted(values)
