@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopek.functions.money import TOTAL, to_money
+from kopek.operators.joins import left_join_skew_tolerant
 from kopek.operators.latest import latest_dated_order, latest_value_order, top_per_key
 from kopek.operators.totals import group_totals, with_group_total
 from kopek.sources.delimited import parse_contract_lines
@@ -149,11 +150,11 @@ def contracts_by_name(t: BankTables) -> DataFrame:
     """Customer accounts left-joined with contract rows on the exact full name.
 
     Columns: name, account_number, ledger, id, CN.  Each account appears once
-    per matching contract row, or once with a NULL CN.
+    per matching contract row, or once with a NULL CN.  The join is written so
+    that a name with a large share of all contracts can be split over tasks.
     """
-    return customer_accounts(t).join(contract_names(t), "name", "left").select(
-        "name", "account_number", "ledger", "id", "CN"
-    )
+    joined = left_join_skew_tolerant(customer_accounts(t), contract_names(t), "name")
+    return joined.select("name", "account_number", "ledger", "id", "CN")
 
 
 def accounts_with_latest_balance(t: BankTables) -> DataFrame:

@@ -16,9 +16,12 @@ array functions on the file's own row and need no shuffle at all.
 
 from __future__ import annotations
 
+import sys
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,10 @@ from kopek.functions.text import (
 )
 from kopek.sources.tables import read_table
 
+# The Python code of this module runs in Spark's Python workers; shipping it
+# by value spares every executor from having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Rows shown by the console preview.
 PREVIEW_ROWS = 20
 #: Size of the top-tags report.
@@ -41,6 +48,8 @@ HEAVY_HITTER_COUNTERS = 2000
 #: Share of all tag occurrences a tag must reach to be reported, after the
 #: sketch's error is allowed for.
 HEAVY_HITTER_SHARE = 0.0075
+#: Buckets the heavy-hitter candidates are spread over when thresholded.
+HEAVY_HITTER_BUCKETS = 64
 
 
 def html_files(files: DataFrame) -> DataFrame:
@@ -134,7 +143,9 @@ def _misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     Counts are merged batch by batch; when more tags than counters remain,
     the next-largest count is subtracted from all and non-positive ones are
     dropped.  Every kept count underestimates the true one by at most
-    ``seen / (counters + 1)``.  A row with a NULL tag carries ``seen``.
+    ``seen / (counters + 1)``.  Each tag row carries a bucket derived from
+    the tag; the task's total ``seen`` is emitted once per bucket (with a
+    NULL tag) so that every bucket learns the global total.
     """
     kept = pd.Series(dtype="int64")
     seen = 0
@@ -145,28 +156,54 @@ def _misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(kept) > HEAVY_HITTER_COUNTERS:
             cut = kept.nlargest(HEAVY_HITTER_COUNTERS + 1).iloc[-1]
             kept = kept[kept > cut] - cut
+    tags = list(kept.index)
     yield pd.DataFrame(
-        {"Tag": list(kept.index) + [None], "est": list(kept.astype("float64")) + [float(seen)]}
+        {
+            "bucket": [zlib.crc32(t.encode("utf-8")) % HEAVY_HITTER_BUCKETS for t in tags]
+            + list(range(HEAVY_HITTER_BUCKETS)),
+            "Tag": tags + [None] * HEAVY_HITTER_BUCKETS,
+            "est": list(kept.astype("float64")) + [0.0] * HEAVY_HITTER_BUCKETS,
+            "seen": [0.0] * len(tags) + [float(seen)] * HEAVY_HITTER_BUCKETS,
+        }
     )
 
 
 def approx_top_tags(tags: DataFrame) -> DataFrame:
     """Heavy-hitter tags with estimated counts, in one pass of bounded memory.
 
-    Each task summarises its tags with a Misra-Gries sketch of fixed size;
-    the summaries are summed per tag, which keeps the error bound, and tags
-    whose estimate reaches ``HEAVY_HITTER_SHARE`` of all occurrences are
-    returned.
+    Each task summarises its tags with a Misra-Gries sketch of fixed size.
+    Summaries are summed per tag, which keeps the error bound; the per-task
+    totals travel with every bucket of tags, so a window per bucket knows
+    the total number of occurrences without a second pass over the data and
+    without gathering all candidates in one task.  Tags whose estimate
+    reaches ``HEAVY_HITTER_SHARE`` of all occurrences are returned.
     """
-    summaries = tags.select("piece").mapInPandas(_misra_gries, "Tag string, est double")
-    merged = summaries.groupBy("Tag").agg(F.sum("est").alias("est"))
-    spark = tags.sparkSession
-    return spark.sql(
-        "SELECT Tag, est AS est_count FROM {m} WHERE Tag IS NOT NULL "
-        "AND est >= {share} * (SELECT first(est) FROM {m} WHERE Tag IS NULL)",
-        m=merged,
-        share=HEAVY_HITTER_SHARE,
+    summaries = tags.select("piece").mapInPandas(
+        _misra_gries, "bucket int, Tag string, est double, seen double"
+    )
+    merged = summaries.groupBy("bucket", "Tag").agg(
+        F.sum("est").alias("est"), F.sum("seen").alias("seen")
     )
+    total = F.sum("seen").over(Window.partitionBy("bucket"))
+    return (
+        merged.withColumn("total", total)
+        .where(F.col("Tag").isNotNull() & (F.col("est") >= F.lit(HEAVY_HITTER_SHARE) * F.col("total")))
+        .select("Tag", F.col("est").alias("est_count"))
+    )
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread a small input over the cluster before CPU-heavy per-row work.
+
+    A source with fewer partitions than the cluster's default parallelism
+    (a table stored as one row group, say) would leave cores idle during
+    tokenizing; such input is repartitioned round-robin.  Large inputs
+    already arrive in many partitions and are left untouched.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 # --------------------------------------------------------------------------
@@ -174,7 +211,7 @@ def approx_top_tags(tags: DataFrame) -> DataFrame:
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "web_files").select("path", "body")
+    return spread_rows(read_table(spark, root, "web_files").select("path", "body"))
 
 
 def _tags(spark: SparkSession, root: str) -> DataFrame:
