@@ -92,7 +92,8 @@ def ledger_totals_month_end(
     every account with every month end, each account's last row per month is
     found once and turned into change events: its value enters the ledger in
     that month and leaves when a later month replaces it.  A running sum over
-    the months of each ledger then gives every month end's total.
+    each ledger's change months (at most one per month) gives the totals,
+    which then hold until the ledger's next change.
     """
     first = first_month.year * 12 + first_month.month - 1
     last = last_month.year * 12 + last_month.month - 1
@@ -139,19 +140,26 @@ def ledger_totals_month_end(
         F.sum("e.filled").alias("filled"),
         F.sum("e.accounts").alias("accounts"),
     )
-    months = changes.groupBy("ledger").agg(F.min("month").alias("start")).select(
-        "ledger", F.explode(F.sequence(F.col("start"), F.lit(last))).alias("month")
-    )
-    running = Window.partitionBy("ledger").orderBy("month").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    history = (
-        months.join(changes, ["ledger", "month"], "left")
-        .withColumn("accounts", F.sum(F.coalesce("accounts", F.lit(0))).over(running))
-        .withColumn("filled", F.sum(F.coalesce("filled", F.lit(0))).over(running))
-        .withColumn("total", F.sum("amount").over(running))
+    by_ledger = Window.partitionBy("ledger").orderBy("month")
+    running = by_ledger.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    history = changes.select(
+        "ledger",
+        "month",
+        F.sum("accounts").over(running).alias("accounts"),
+        F.sum("filled").over(running).alias("filled"),
+        F.sum("amount").over(running).alias("total"),
+        F.lead("month").over(by_ledger).alias("next_change"),
+    )
+    # A ledger's totals hold from a change month until the month before the next.
+    held = history.withColumn(
+        "month",
+        F.explode(
+            F.sequence(
+                F.col("month"), F.coalesce(F.col("next_change") - 1, F.lit(last))
+            )
+        ),
     )
-    return history.where(F.col("accounts") > 0).select(
+    return held.where(F.col("accounts") > 0).select(
         _month_end(F.col("month")).alias("month_end"),
         "ledger",
         F.col("accounts").cast("long").alias("accounts"),
