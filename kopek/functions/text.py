@@ -105,3 +105,23 @@ def glob_to_regex(mask: str) -> str:
 
 def _escape(ch: str) -> str:
     return "\\" + ch if ch in r".^$|?*+()[]{}\/" else ch
+
+
+# Latin capitals and small letters that look like Cyrillic ones, and the
+# Cyrillic letters they stand for, position by position.
+LATIN_LOOKALIKES = "ABCEHKMOPTXYaceopxy"
+CYRILLIC_ORIGINALS = "АВСЕНКМОРТХУасеорху"
+
+
+def fold_person_name(name: Column) -> Column:
+    """A comparison key for a full name that undoes common disfigurements.
+
+    Latin look-alike letters become Cyrillic, case is folded, ``ё`` becomes
+    ``е``, a decomposed ``й`` (``и`` + U+0306) is composed, and runs of
+    whitespace collapse to one space with none at the ends.
+    """
+    key = F.translate(name, LATIN_LOOKALIKES, CYRILLIC_ORIGINALS)
+    key = F.lower(key)
+    key = F.regexp_replace(key, "\u0438\u0306", "\u0439")
+    key = F.translate(key, "ё", "е")
+    return F.trim(F.regexp_replace(key, r"\s+", " "))

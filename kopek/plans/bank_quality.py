@@ -18,6 +18,7 @@ from kopek.functions.parsing import (
     parse_day_first_date,
     parse_plain_number,
 )
+from kopek.functions.text import fold_person_name
 from kopek.plans.bank import BankTables, contract_names, customer_accounts
 from kopek.sources.delimited import split_contract_fields
 
@@ -38,6 +39,27 @@ def unmatched_contracts(t: BankTables) -> DataFrame:
     return t.contracts.join(names, "name", "left_anti").select("file_name", "line_no", "name", "CN")
 
 
+def contract_name_near_matches(t: BankTables) -> DataFrame:
+    """Unmatched contract rows that match a customer once names are folded.
+
+    One row per such contract row and customer: file_name, line_no, the
+    contract's name and CN, and the customer's id and stored name.  These
+    are the contracts the report loses to case, spacing, ``ё``/``е``,
+    decomposed ``й`` or Latin look-alike letters, and can be corrected.
+    """
+    unmatched = unmatched_contracts(t).where(F.col("name").isNotNull())
+    customers = t.customers.where(F.col("name").isNotNull()).select(
+        F.col("id").alias("customer_id"),
+        F.col("name").alias("customer_name"),
+        fold_person_name(F.col("name")).alias("_key"),
+    )
+    return (
+        unmatched.withColumn("_key", fold_person_name(F.col("name")))
+        .join(customers, "_key", "inner")
+        .select("file_name", "line_no", "name", "CN", "customer_id", "customer_name")
+    )
+
+
 def duplicate_contract_lines(t: BankTables) -> DataFrame:
     """Line texts that occur in two or more contract line rows, with the count."""
     return (
@@ -120,6 +142,10 @@ def unmatched_contracts_at(spark: SparkSession, root: str) -> DataFrame:
     return unmatched_contracts(BankTables.from_parquet(spark, root))
 
 
+def contract_name_near_matches_at(spark: SparkSession, root: str) -> DataFrame:
+    return contract_name_near_matches(BankTables.from_parquet(spark, root))
+
+
 def duplicate_contract_lines_at(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_contract_lines(BankTables.from_parquet(spark, root))
 

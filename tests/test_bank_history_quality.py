@@ -62,3 +62,36 @@ def test_balance_quantiles_within_rank_bound(spark, scale):
             positions = [i + 1 for i, v in enumerate(values) if v == p]
             assert positions, (ledger, p)
             assert min(abs(i - target) for i in positions) <= 0.01 * n + 1e-9
+
+
+def _fold(name: str) -> str:
+    import re
+
+    table = str.maketrans("ABCEHKMOPTXYaceopxy", "АВСЕНКМОРТХУасеорху")
+    key = name.translate(table).lower().replace("\u0438\u0306", "\u0439").replace("ё", "е")
+    return re.sub(r"\s+", " ", key).strip()
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_contract_name_near_matches_by_brute_force(spark, scale):
+    import pyarrow.parquet as pq
+
+    root = table_root(scale)
+    customers = pq.read_table(f"{root}/bank_customers.parquet").to_pylist()
+    exact = {c["name"] for c in customers if c["name"] is not None}
+    by_key: dict[str, list] = {}
+    for c in customers:
+        if c["name"] is not None:
+            by_key.setdefault(_fold(c["name"]), []).append(c)
+    contracts = bank_quality.BankTables.from_parquet(spark, root).contracts.select(
+        "file_name", "line_no", "name", "CN"
+    ).collect()
+    want = sorted(
+        (k.file_name, k.line_no, k.name, k.CN, c["id"], c["name"])
+        for k in contracts
+        if k.name is not None and k.name not in exact
+        for c in by_key.get(_fold(k.name), [])
+    )
+    got = sorted(tuple(r) for r in bank_quality.contract_name_near_matches_at(spark, root).collect())
+    assert got == want
+    assert len(got) > 0

@@ -43,3 +43,12 @@ def test_stored_sql_queries(spark, name):
     key = "name" if name.startswith("customer") else "id"
     values = [r[key] for r in rows if r[key] is not None]
     assert values == sorted(values)
+
+
+@pytest.mark.parametrize("renderer", ["report_records_at", "report_records_udf_at", "report_records_by_partition_at"])
+def test_rendered_records_match_sql(spark, renderer):
+    from kopek.plans import report_text
+
+    root = table_root("sf0.01")
+    df = getattr(report_text, renderer)(spark, root)
+    assert assert_same_rows(df, root, check_sql("report_records")) > 0
