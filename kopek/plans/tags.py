@@ -32,6 +32,7 @@ from kopek.functions.text import (
     split_lines,
     tag_pieces,
 )
+from kopek.sinks import preview
 from kopek.sources.tables import read_table
 
 # The Python code of this module runs in Spark's Python workers; shipping it
@@ -114,15 +115,6 @@ def top_tags(counts: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "Tag", "Count")
 
 
-def preview(df: DataFrame, rows: int = PREVIEW_ROWS, *, show: bool = True) -> DataFrame:
-    """The first ``rows`` rows; with ``show`` they and the schema are printed."""
-    head = df.limit(rows)
-    if show:
-        head.show(rows, truncate=False)
-        head.printSchema()
-    return head
-
-
 def pages_without_tags(files: DataFrame) -> DataFrame:
     """HTML files none of whose lines yields a tag, with their line count."""
     lines = split_lines(decode_utf8(F.col("body")))

@@ -41,6 +41,18 @@ def append_csv(df: DataFrame, path: str, *, num_files: int = 1) -> None:
     )
 
 
+def preview(df: DataFrame, rows: int = 20, *, show: bool = True) -> DataFrame:
+    """The first ``rows`` rows; with ``show`` they and the schema are printed.
+
+    Only ``rows`` rows per task are computed and one batch reaches the driver.
+    """
+    head = df.limit(rows)
+    if show:
+        head.show(rows, truncate=False)
+        head.printSchema()
+    return head
+
+
 def write_parquet(df: DataFrame, path: str, *, num_files: int = 1, codec: str = "snappy") -> None:
     """Write Parquet compressed with ``codec``, replacing ``path``."""
     df.repartition(num_files).write.mode("overwrite").option("compression", codec).parquet(path)

@@ -258,3 +258,13 @@ def test_tag_job_appends_one_file_per_run(spark, scratch_dir):
         lines = open(part, encoding="utf-8").read().splitlines()
         assert lines[0] == "Tag,Count"
         assert sorted(lines[1:]) == sorted(['<ul>,1', '<li>,1', '"<a x=\\"1,2\\">",1'])
+
+
+def test_one_pass_group_total_matches_join_back(tables):
+    from kopek.operators.totals import with_group_total
+
+    rows = bank.fanned_out_rows(tables).select("ledger", "id", "CN", "act_balance")
+    for null_group in (False, True):
+        a = with_group_total(rows, "ledger", "act_balance", "t", null_key_is_group=null_group)
+        b = with_group_total(rows, "ledger", "act_balance", "t", null_key_is_group=null_group, one_pass=True)
+        assert _sorted([tuple(r) for r in a.collect()]) == _sorted([tuple(r) for r in b.select(*a.columns).collect()])
