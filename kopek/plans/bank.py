@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from kopek.functions.money import TOTAL, to_money
 from kopek.operators.joins import left_join_skew_tolerant
 from kopek.operators.latest import latest_dated_order, latest_value_order, top_per_key
-from kopek.operators.totals import group_totals, with_group_total
+from kopek.operators.totals import group_totals
 from kopek.sources.delimited import parse_contract_lines
 from kopek.sources.tables import read_table
 
@@ -170,22 +170,43 @@ def fanned_out_rows(t: BankTables, balances: DataFrame | None = None) -> DataFra
     return contracts_by_name(t).join(latest.select("id", "act_balance"), "id", "left")
 
 
+def fanned_out_ledger_totals(t: BankTables, balances: DataFrame | None = None) -> DataFrame:
+    """Per ledger (NULL included), the sum of ``act_balance`` over the fanned-out rows.
+
+    An account appears ``max(k, 1)`` times in the fan-out, ``k`` being the
+    number of contract rows with its owner's exact name, so the total is
+    computed from one row per customer account weighted by that count,
+    never from the fanned-out rows themselves.  NULL balances are skipped
+    and a ledger without any balance totals NULL.
+    """
+    latest = latest_balance(t) if balances is None else balances
+    counts = contract_names(t).groupBy("name").agg(F.count(F.lit(1)).alias("_contracts"))
+    weighted = (
+        customer_accounts(t)
+        .select("id", "name", "ledger")
+        .join(counts, "name", "left")
+        .join(latest.select("id", "act_balance"), "id", "left")
+    )
+    weight = F.greatest(F.coalesce(F.col("_contracts"), F.lit(0)), F.lit(1)).cast("decimal(10,0)")
+    return group_totals(weighted, ["ledger"], F.col("act_balance") * weight, "sum_balance").select(
+        "ledger", F.col("sum_balance").cast(TOTAL).alias("sum_balance")
+    )
+
+
 def ledger_total_window(t: BankTables) -> DataFrame:
     """Fanned-out rows with their ledger's total; NULL ledgers form one group.
 
     Columns: ledger, id, CN, act_balance, sum_balance.
     """
     rows = fanned_out_rows(t).select("ledger", "id", "CN", "act_balance")
-    out = with_group_total(rows, "ledger", "act_balance", "sum_balance", null_key_is_group=True)
-    return out.select("ledger", "id", "CN", "act_balance", F.col("sum_balance").cast(TOTAL))
+    totals = fanned_out_ledger_totals(t).withColumnRenamed("ledger", "_ledger")
+    out = rows.join(totals, rows["ledger"].eqNullSafe(totals["_ledger"]), "inner")
+    return out.select("ledger", "id", "CN", "act_balance", "sum_balance")
 
 
 def ledger_totals(t: BankTables) -> DataFrame:
     """Total of the fanned-out rows' balances per ledger, NULL ledger included."""
-    rows = fanned_out_rows(t).select("ledger", "act_balance")
-    return group_totals(rows, ["ledger"], "act_balance", "sum_balance").select(
-        "ledger", F.col("sum_balance").cast(TOTAL)
-    )
+    return fanned_out_ledger_totals(t)
 
 
 def ledger_totals_count_once(t: BankTables, balances: DataFrame | None = None) -> DataFrame:
@@ -225,7 +246,7 @@ def balance_report(
     if count_once:
         totals = ledger_totals_count_once(t, latest)
     else:
-        totals = group_totals(rows, ["ledger"], "act_balance", "sum_balance")
+        totals = fanned_out_ledger_totals(t, latest).where(F.col("ledger").isNotNull())
     return rows.join(totals, "ledger", "inner").select(
         "name",
         "CN",
