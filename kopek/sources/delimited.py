@@ -17,7 +17,7 @@ from kopek.functions.parsing import (
     parse_day_first_date,
     parse_plain_number,
 )
-from kopek.sources.lines import read_numbered_lines
+from kopek.sources.lines import read_lines, read_numbered_lines
 
 #: Options of the contract exports: ';' separator, no header, '"' quotes
 #: with '\' escaping inside them.
@@ -52,9 +52,21 @@ def parse_contract_lines(lines: DataFrame) -> DataFrame:
     return raw.select("file_name", "line_no", *typed)
 
 
-def read_contract_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read contract export files (a folder, glob or list) as typed rows."""
-    lines = read_numbered_lines(spark, path).select(
-        F.col("path").alias("file_name"), F.col("line_no").cast("int").alias("line_no"), "line"
-    )
+def read_contract_files(
+    spark: SparkSession, path: str | list[str], *, line_numbers: bool = True
+) -> DataFrame:
+    """Read contract export files (a folder, glob or list) as typed rows.
+
+    Numbering lines costs a small aggregate and a join; a caller that needs
+    only the fields (the report) passes ``line_numbers=False`` and gets a
+    single scan with ``line_no`` NULL.
+    """
+    if line_numbers:
+        lines = read_numbered_lines(spark, path).select(
+            F.col("path").alias("file_name"), F.col("line_no").cast("int").alias("line_no"), "line"
+        )
+    else:
+        lines = read_lines(spark, path).select(
+            F.col("path").alias("file_name"), F.lit(None).cast("int").alias("line_no"), "line"
+        )
     return parse_contract_lines(lines)
