@@ -268,3 +268,14 @@ def test_one_pass_group_total_matches_join_back(tables):
         a = with_group_total(rows, "ledger", "act_balance", "t", null_key_is_group=null_group)
         b = with_group_total(rows, "ledger", "act_balance", "t", null_key_is_group=null_group, one_pass=True)
         assert _sorted([tuple(r) for r in a.collect()]) == _sorted([tuple(r) for r in b.select(*a.columns).collect()])
+
+
+def test_jdbc_arguments_are_checked(spark):
+    from kopek.sources.jdbc import read_jdbc
+
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none", user="u", password="p")
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none", user="u", password="p", query="SELECT 1", partition_column="id")
+    with pytest.raises(ValueError):
+        BankDatabase(url="jdbc:none", user=None, password="p").read(spark)
