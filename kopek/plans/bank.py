@@ -164,10 +164,32 @@ def accounts_with_latest_balance(t: BankTables) -> DataFrame:
     )
 
 
-def fanned_out_rows(t: BankTables, balances: DataFrame | None = None) -> DataFrame:
-    """Contract-fanned customer accounts with their ``act_balance``."""
+def contract_counts(t: BankTables) -> DataFrame:
+    """``(name, contracts)``: contract rows per exact name."""
+    return contract_names(t).groupBy("name").agg(F.count(F.lit(1)).alias("contracts"))
+
+
+def _accounts_with_balance(t: BankTables, balances: DataFrame | None) -> DataFrame:
     latest = latest_balance(t) if balances is None else balances
-    return contracts_by_name(t).join(latest.select("id", "act_balance"), "id", "left")
+    return customer_accounts(t).join(latest.select("id", "act_balance"), "id", "left")
+
+
+def fanned_out_rows(t: BankTables, balances: DataFrame | None = None) -> DataFrame:
+    """Contract-fanned customer accounts with their ``act_balance``.
+
+    The balance is attached to each account before the fan-out, so only one
+    row per account is shuffled by account id.  The fan-out is an inner
+    join on the name plus the accounts whose name has no contract, which
+    keeps a name holding many contracts splittable over tasks; the
+    no-contract accounts are found from the per-name contract counts that
+    the ledger totals use as well.
+    """
+    accounts = _accounts_with_balance(t, balances)
+    matched = accounts.join(contract_names(t), "name", "inner")
+    alone = accounts.join(contract_counts(t), "name", "left_anti").withColumn(
+        "CN", F.lit(None).cast("string")
+    )
+    return matched.unionByName(alone.select(*matched.columns))
 
 
 def fanned_out_ledger_totals(t: BankTables, balances: DataFrame | None = None) -> DataFrame:
@@ -179,15 +201,8 @@ def fanned_out_ledger_totals(t: BankTables, balances: DataFrame | None = None) -
     never from the fanned-out rows themselves.  NULL balances are skipped
     and a ledger without any balance totals NULL.
     """
-    latest = latest_balance(t) if balances is None else balances
-    counts = contract_names(t).groupBy("name").agg(F.count(F.lit(1)).alias("_contracts"))
-    weighted = (
-        customer_accounts(t)
-        .select("id", "name", "ledger")
-        .join(counts, "name", "left")
-        .join(latest.select("id", "act_balance"), "id", "left")
-    )
-    weight = F.greatest(F.coalesce(F.col("_contracts"), F.lit(0)), F.lit(1)).cast("decimal(10,0)")
+    weighted = _accounts_with_balance(t, balances).join(contract_counts(t), "name", "left")
+    weight = F.greatest(F.coalesce(F.col("contracts"), F.lit(0)), F.lit(1)).cast("decimal(10,0)")
     return group_totals(weighted, ["ledger"], F.col("act_balance") * weight, "sum_balance").select(
         "ledger", F.col("sum_balance").cast(TOTAL).alias("sum_balance")
     )
