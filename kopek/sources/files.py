@@ -18,20 +18,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kopek.functions.text import decode_utf8, glob_to_regex
 
-WHOLE_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("filename", T.StringType(), False),
-        T.StructField("body", T.BinaryType(), True),
-        T.StructField("length", T.LongType(), False),
-        T.StructField("modified_at", T.TimestampType(), True),
-    ]
-)
-
-
 @dataclass(frozen=True)
 class FileEntry:
     """One selected file: its full location, size in bytes and mtime (ms)."""

@@ -24,13 +24,20 @@ QUERIES = {
     "accounts_without_balance": bank_quality.accounts_without_balance_at,
     "contract_fanout": bank_quality.contract_fanout_at,
     "contract_line_validation": bank_quality.contract_line_validation_at,
+    "contract_name_near_matches": bank_quality.contract_name_near_matches_at,
 }
 
 
 # Every non-NULL customer name is unique in the two smaller table sets, so
 # namesakes are checked on the larger one.
-CASES = [(n, s) for n in sorted(QUERIES) for s in ("sf0.01", "odd") if n != "namesake_customers"]
+CASES = [
+    (n, s)
+    for n in sorted(QUERIES)
+    for s in ("sf0.01", "odd")
+    if n not in ("namesake_customers", "contract_name_near_matches")
+]
 CASES.append(("namesake_customers", "sf0.1"))
+CASES.append(("contract_name_near_matches", "sf0.1"))
 
 
 @pytest.mark.parametrize("name,scale", CASES)

@@ -279,3 +279,25 @@ def test_jdbc_arguments_are_checked(spark):
         read_jdbc(spark, "jdbc:none", user="u", password="p", query="SELECT 1", partition_column="id")
     with pytest.raises(ValueError):
         BankDatabase(url="jdbc:none", user=None, password="p").read(spark)
+
+
+def test_tag_job_markup_mode(spark, scratch_dir):
+    # Made-up page where the line tokenizer misses tags that markup mode finds.
+    _write(os.path.join(scratch_dir, "www", "p.html"), b"<p><b>x</b></p>\n <i>\n<>\n")
+    from kopek.jobs.tag_frequency import count_tags_in_folder
+
+    got = {r.Tag: r.Count for r in count_tags_in_folder(spark, os.path.join(scratch_dir, "www"), mode="markup").collect()}
+    assert got == {"<p>": 1, "<b>": 1, "</b>": 1, "</p>": 1, "<i>": 1}
+    line = {r.Tag: r.Count for r in count_tags_in_folder(spark, os.path.join(scratch_dir, "www")).collect()}
+    assert line == {"<p><b>x</b></p>": 1, "<>": 1}
+
+
+def test_packing_rerun_gives_the_same_table(spark, drop, scratch_dir):
+    out = os.path.join(scratch_dir, "packed")
+    tables = []
+    for _ in range(2):
+        run_file_packing(spark, input_path=drop, mask="*.txt", output_path=out)
+        tables.append(sorted(tuple(r) for r in spark.read.parquet(out).collect()))
+    assert tables[0] == tables[1] and len(tables[0]) == 6
+    with pytest.raises(ValueError):
+        run_file_packing(spark, input_path=drop, mask=None, output_path=out)
