@@ -167,6 +167,29 @@ def ledger_totals_month_end(
     )
 
 
+def ledger_balance_drift(t: BankTables) -> DataFrame:
+    """Month-over-month change of each ledger's month-end total.
+
+    One row per month end and ledger of :func:`ledger_totals_month_end`:
+    ``total``, the previous month end's total (``previous``, NULL in the
+    ledger's first month), ``change`` and ``change_ratio`` (change relative
+    to the absolute previous total, NULL when that is zero or NULL).  The
+    window runs over one ledger's months only.
+    """
+    history = ledger_totals_month_end(t)
+    previous = F.lag("total").over(Window.partitionBy("ledger").orderBy("month_end"))
+    change = F.col("total") - F.col("previous")
+    return (
+        history.withColumn("previous", previous)
+        .withColumn("change", change.cast(TOTAL))
+        .withColumn(
+            "change_ratio",
+            F.when(F.col("previous") != 0, F.col("change").cast("double") / F.abs(F.col("previous")).cast("double")),
+        )
+        .select("month_end", "ledger", "total", "previous", "change", "change_ratio")
+    )
+
+
 def approx_balance_quantiles(t: BankTables, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of current balances per ledger.
 
@@ -200,5 +223,9 @@ def ledger_totals_month_end_at(spark: SparkSession, root: str) -> DataFrame:
     return ledger_totals_month_end(BankTables.from_parquet(spark, root))
 
 
+def ledger_balance_drift_at(spark: SparkSession, root: str) -> DataFrame:
+    return ledger_balance_drift(BankTables.from_parquet(spark, root))
+
+
 def approx_balance_quantiles_at(spark: SparkSession, root: str) -> DataFrame:
     return approx_balance_quantiles(BankTables.from_parquet(spark, root))
