@@ -10,14 +10,12 @@ those not yet in the table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kopek.functions.text import decode_utf8
-from kopek.sources.files import qualified_folder, select_files, selection_regex
+from kopek.sources.files import hadoop_filesystem, qualified_folder, select_files, selection_regex
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -45,14 +43,11 @@ def _pack_batch(spark: SparkSession, folder: str, mask: str, table: str):
 
 
 def _packed_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    local = table[len("file:"):] if table.startswith("file:") else table
-    if "://" not in local and not os.path.isdir(local):
-        return None
-    try:
-        packed = spark.read.parquet(table)
-    except Exception:
+    """Files packed by earlier batches, or None before the first batch is written."""
+    fs, root = hadoop_filesystem(spark, table)
+    if not fs.exists(root) or not fs.listStatus(root):
         return None
-    return packed.where(F.col("batch_id") < batch_id).select("filename")
+    return spark.read.parquet(table).where(F.col("batch_id") < batch_id).select("filename")
 
 
 def start_file_packing_stream(
