@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kopek.functions.money import TOTAL, to_money
 from kopek.functions.text import utc_date
 from kopek.operators.latest import latest_dated_order, top_per_key
-from kopek.plans.bank import BankTables, latest_balance
+from kopek.plans.bank import DEFAULT_AS_OF, BankTables, latest_balance, latest_balance_as_of
 
 #: Month ends covered by the monthly ledger history.
 FIRST_MONTH = dt.date(2019, 1, 1)
@@ -167,6 +167,40 @@ def ledger_totals_month_end(
     )
 
 
+def late_rows_report_impact(t: BankTables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Accounts whose balance as of ``as_of`` changed after that report was made.
+
+    The report for ``as_of`` is taken to run at 00:00 UTC the next day, so it
+    saw the rows loaded before then.  For every account, its as-of balance
+    from those rows (``sent_*``) is compared with the one from all rows
+    (``current_*``); one row per account where the date or the balance
+    differs, NULLs compared as values.  ``change`` is current minus sent.
+    Both sides are one row per account, found with the same partial
+    aggregate as the latest balance.
+    """
+    cutoff_micros = (F.unix_date(F.lit(as_of)) + 1).cast("long") * F.lit(86_400_000_000)
+    sent_rows = t.balances.where(F.unix_micros("loaded_at") < cutoff_micros)
+    sent = latest_balance_as_of(BankTables(t.customers, t.accounts, sent_rows), as_of)
+    current = latest_balance_as_of(t, as_of)
+    s = sent.select("id", F.col("on_date").alias("sent_on_date"), F.col("act_balance").alias("sent_balance"))
+    c = current.select(
+        "id", F.col("on_date").alias("current_on_date"), F.col("act_balance").alias("current_balance")
+    )
+    both = c.join(s, "id", "full_outer")
+    differs = ~(
+        F.col("sent_on_date").eqNullSafe(F.col("current_on_date"))
+        & F.col("sent_balance").eqNullSafe(F.col("current_balance"))
+    )
+    return both.where(differs).select(
+        "id",
+        "sent_on_date",
+        "sent_balance",
+        "current_on_date",
+        "current_balance",
+        (F.col("current_balance") - F.col("sent_balance")).cast("decimal(26,2)").alias("change"),
+    )
+
+
 def ledger_balance_drift(t: BankTables) -> DataFrame:
     """Month-over-month change of each ledger's month-end total.
 
@@ -223,6 +257,10 @@ def ledger_totals_month_end_at(spark: SparkSession, root: str) -> DataFrame:
     return ledger_totals_month_end(BankTables.from_parquet(spark, root))
 
 
+def late_rows_report_impact_at(spark: SparkSession, root: str) -> DataFrame:
+    return late_rows_report_impact(BankTables.from_parquet(spark, root))
+
+
 def ledger_balance_drift_at(spark: SparkSession, root: str) -> DataFrame:
     return ledger_balance_drift(BankTables.from_parquet(spark, root))
 

@@ -17,6 +17,7 @@ QUERIES = {
     "late_balance_rows": bank_history.late_balance_rows_at,
     "ledger_totals_month_end": bank_history.ledger_totals_month_end_at,
     "ledger_balance_drift": bank_history.ledger_balance_drift_at,
+    "late_rows_report_impact": bank_history.late_rows_report_impact_at,
     "namesake_customers": bank_quality.namesake_customers_at,
     "unmatched_contracts": bank_quality.unmatched_contracts_at,
     "duplicate_contract_lines": bank_quality.duplicate_contract_lines_at,
