@@ -33,15 +33,13 @@ def latest_balance_ties(t: BankTables) -> DataFrame:
     """Accounts whose latest place holds two or more different balances.
 
     The latest place is the undated one if the account has an undated row,
-    else its greatest date.  ``distinct_values`` counts NULL as one value;
-    ``winner`` is the largest non-NULL value, unrounded.
+    else its greatest date.  ``distinct_values`` counts NULL as one value
+    (grouping keeps NULL as a group of its own); ``winner`` is the largest
+    non-NULL value, unrounded.
     """
-    per_date = t.balances.groupBy("account_id", "on_date").agg(
-        (
-            F.count_distinct("balance_out_rub")
-            + F.max(F.col("balance_out_rub").isNull().cast("long"))
-        ).alias("distinct_values"),
-        F.max("balance_out_rub").alias("winner"),
+    values = t.balances.select("account_id", "on_date", "balance_out_rub").distinct()
+    per_date = values.groupBy("account_id", "on_date").agg(
+        F.count(F.lit(1)).alias("distinct_values"), F.max("balance_out_rub").alias("winner")
     )
     latest = top_per_key(
         per_date,
