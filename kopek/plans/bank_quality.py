@@ -85,8 +85,13 @@ def accounts_without_ledger(t: BankTables) -> DataFrame:
 
 
 def accounts_without_balance(t: BankTables) -> DataFrame:
-    """Customer accounts that never occur in the balance history."""
-    seen = t.balances.select(F.col("account_id").alias("id"))
+    """Customer accounts that never occur in the balance history.
+
+    The history's account ids are deduplicated first (a partial aggregate),
+    so the account holding a large share of the history is one row on the
+    anti join's right side, which adaptive execution could not split.
+    """
+    seen = t.balances.select(F.col("account_id").alias("id")).distinct()
     return customer_accounts(t).join(seen, "id", "left_anti").select(
         "id", "name", "account_number", "ledger"
     )

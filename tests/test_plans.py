@@ -54,3 +54,51 @@ def test_tag_counts_stay_in_the_jvm(spark):
 def test_month_end_history_has_no_cartesian_product(spark):
     text = plan_text(bank_history.ledger_totals_month_end_at(spark, table_root("sf0.01")))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_hot_name_is_split_across_tasks(spark):
+    """A name holding most contracts is split by adaptive execution."""
+    from pyspark.sql import functions as F
+
+    from kopek.plans.bank import BankTables, contracts_by_name
+
+    # Made-up bank: one organisation name carries almost all contract rows.
+    customers = spark.range(0, 2000).select(
+        F.col("id"), F.when(F.col("id") < 3, "Org").otherwise(F.format_string("P%d", "id")).alias("name")
+    )
+    accounts = spark.range(0, 4000).select(
+        F.col("id"), (F.col("id") % 2000).alias("customer_id"),
+        F.format_string("A%d", "id").alias("account_number"), F.lit("40817").alias("ledger_account"),
+    )
+    lines = spark.range(0, 60000).select(
+        F.lit("f").alias("file_name"), F.col("id").cast("int").alias("line_no"),
+        F.when(F.col("id") % 50 == 0, F.format_string("P%d;;;;;C%d", F.col("id") % 2000, "id"))
+        .otherwise(F.format_string("Org;;;;;C%d", "id")).alias("line"),
+    )
+    t = BankTables(customers=customers, accounts=accounts, balances=None, contract_lines=lines)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = contracts_by_name(t)
+        rows = df.count()
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    # 6 Org accounts x 58800 Org contracts, plus the other accounts' rows.
+    assert rows > 6 * 58000
+    assert "skew=true" in plan or "isSkewJoin=true" in plan
