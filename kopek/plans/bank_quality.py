@@ -139,6 +139,15 @@ def contract_line_validation(t: BankTables) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
+def write_quarantine(t: BankTables, path: str) -> None:
+    """Write the rejected contract lines with their problems to a Parquet table.
+
+    The table at ``path`` is replaced; the typed contract scan is not
+    affected, so good fields of a rejected line still reach the report.
+    """
+    contract_line_validation(t).write.mode("overwrite").parquet(path)
+
+
 def namesake_customers_at(spark: SparkSession, root: str) -> DataFrame:
     return namesake_customers(BankTables.from_parquet(spark, root))
 
