@@ -66,3 +66,36 @@ def test_tokenizer_matches_regex_split(spark, lines):
             if len(p) >= 2 and p.startswith("<") and p.endswith(">")
         ]
     assert got == sorted(want)
+
+
+field_text = st.text(alphabet=st.sampled_from(list("аб c;\"\\x")), max_size=6)
+
+
+def _render(field: str) -> str:
+    """Write a field as an export would: quoted, with escapes, when it needs it."""
+    if any(ch in field for ch in ';"\\') or field.startswith(" "):
+        return '"' + field.replace("\\", "\\\\").replace('"', '\\"') + '"'
+    return field
+
+
+@SETTINGS
+@given(st.lists(st.lists(field_text, min_size=1, max_size=12), min_size=1, max_size=15))
+def test_contract_fields_round_trip(spark, rows):
+    from pyspark.sql import functions as F
+
+    from kopek.functions.parsing import CONTRACT_COLUMNS, contract_field_count
+    from kopek.sources.delimited import split_contract_fields
+
+    lines = [";".join(_render(f) for f in fields) for fields in rows]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    parsed = df.select(
+        "i", contract_field_count(F.col("line")).alias("n"), split_contract_fields(F.col("line")).alias("f")
+    ).collect()
+    for row in parsed:
+        fields = rows[row.i]
+        if lines[row.i].strip(" ") == "":
+            continue
+        assert row.n == len(fields)
+        for k, name in enumerate(CONTRACT_COLUMNS):
+            want = fields[k] if k < len(fields) and fields[k] != "" else None
+            assert row.f[name] == want, (lines[row.i], name)
