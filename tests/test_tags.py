@@ -120,3 +120,5 @@ def test_preview_shows_twenty_rows(spark, capsys):
     out = capsys.readouterr().out
     assert len(rows) == 20 and len({r.Tag for r in rows}) == 20
     assert "Tag" in out and "root" in out
+    counts = dict(duckdb_rows(root, check_sql("tag_counts"))[1])
+    assert all(counts[r.Tag] == r.Count for r in rows)
