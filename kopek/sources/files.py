@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,26 +97,31 @@ def read_whole_files(
     """One row per selected file: ``filename``, ``body``, ``length``, ``modified_at``.
 
     ``filename`` is the full location with its scheme, unescaped.  Zero-byte
-    files give a row with an empty body when ``keep_empty`` is true.
+    files give a row with an empty body when ``keep_empty`` is true; only
+    then is the folder listed on the driver, since Spark's file index skips
+    such files.  Without them the check that the mask selects something
+    reads at most one row.
     """
-    entries = select_files(spark, folder, mask)
     root = qualified_folder(spark, folder)
-    glob_root = _escape_glob(root)
-    data = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(f"{glob_root}/{mask}")
-        .where(F.col("path").rlike(selection_regex(root, mask)))
-        .select(
-            F.col("path").alias("filename"),
-            F.col("content").alias("body"),
-            F.col("length"),
-            F.col("modificationTime").alias("modified_at"),
+    try:
+        scanned = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load(f"{_escape_glob(root)}/{mask}")
         )
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"mask {mask!r} selects no file in {folder}") from exc
+    data = scanned.where(F.col("path").rlike(selection_regex(root, mask))).select(
+        F.col("path").alias("filename"),
+        F.col("content").alias("body"),
+        F.col("length"),
+        F.col("modificationTime").alias("modified_at"),
     )
     if not keep_empty:
+        if data.isEmpty():
+            raise FileNotFoundError(f"mask {mask!r} selects no non-empty file in {folder}")
         return data
-    empty = [(e.filename, e.modified_ms) for e in entries if e.length == 0]
+    empty = [(e.filename, e.modified_ms) for e in select_files(spark, folder, mask) if e.length == 0]
     if not empty:
         return data
     empties = spark.createDataFrame(empty, "filename string, modified_ms long").select(
