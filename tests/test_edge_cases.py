@@ -301,3 +301,18 @@ def test_packing_rerun_gives_the_same_table(spark, drop, scratch_dir):
     assert tables[0] == tables[1] and len(tables[0]) == 6
     with pytest.raises(ValueError):
         run_file_packing(spark, input_path=drop, mask=None, output_path=out)
+
+
+def test_sorted_text_in_several_files_keeps_global_order(spark, scratch_dir):
+    from kopek.sinks import write_sorted_text
+
+    # Made-up records with a sort key that is not written.
+    rows = spark.range(0, 5000).select(
+        (F.col("id") * 7919 % 5000).alias("k"), F.format_string("r%05d", (F.col("id") * 7919 % 5000)).alias("result")
+    )
+    out = os.path.join(scratch_dir, "sorted")
+    write_sorted_text(rows, out, [F.col("k")], num_files=4)
+    parts = sorted(glob.glob(os.path.join(out, "part-*")))
+    assert len(parts) == 4
+    lines = [line for part in parts for line in open(part, encoding="utf-8").read().splitlines()]
+    assert lines == [f"r{i:05d}" for i in range(5000)]
