@@ -139,6 +139,27 @@ def contract_line_validation(t: BankTables) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
+def contract_date_anomalies(t: BankTables) -> DataFrame:
+    """Contract rows whose parsed dates contradict each other.
+
+    One row per contract row and problem: ``closed_before_open`` when
+    close_date is earlier than open_date, ``opened_before_birth`` when
+    open_date is earlier than birth_date.  Rows whose dates did not parse
+    are left to :func:`contract_line_validation`.
+    """
+    problems = F.array(
+        F.when(F.col("close_date") < F.col("open_date"), F.lit("closed_before_open")),
+        F.when(F.col("open_date") < F.col("birth_date"), F.lit("opened_before_birth")),
+    )
+    return (
+        t.contracts.select(
+            "file_name", "line_no", "name", "CN", "birth_date", "open_date", "close_date",
+            F.explode(problems).alias("problem"),
+        )
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def write_quarantine(t: BankTables, path: str) -> None:
     """Write the rejected contract lines with their problems to a Parquet table.
 
@@ -148,6 +169,10 @@ def write_quarantine(t: BankTables, path: str) -> None:
     contract_line_validation(t).write.mode("overwrite").parquet(path)
 
 
+def contract_date_anomalies_at(spark: SparkSession, root: str) -> DataFrame:
+    return contract_date_anomalies(BankTables.from_parquet(spark, root))
+
+
 def namesake_customers_at(spark: SparkSession, root: str) -> DataFrame:
     return namesake_customers(BankTables.from_parquet(spark, root))
 

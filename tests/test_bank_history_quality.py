@@ -104,3 +104,20 @@ def test_contract_name_near_matches_by_brute_force(spark, scale):
     got = sorted(tuple(r) for r in bank_quality.contract_name_near_matches_at(spark, root).collect())
     assert got == want
     assert len(got) > 0
+
+
+def test_contract_date_anomalies(spark):
+    root = table_root("sf0.01")
+    assert_same_rows(bank_quality.contract_date_anomalies_at(spark, root), root, check_sql("contract_date_anomalies"))
+    # Made-up export lines: one closed before it opened, one opened before birth.
+    lines = spark.createDataFrame(
+        [
+            ("f", 1, "A;01.01.1990;;;;C1;10.05.2020;01.05.2020"),
+            ("f", 2, "B;01.01.1990;;;;C2;10.05.1980;"),
+            ("f", 3, "C;01.01.1990;;;;C3;10.05.2020;10.05.2021"),
+        ],
+        "file_name string, line_no int, line string",
+    )
+    t = bank_quality.BankTables(customers=None, accounts=None, balances=None, contract_lines=lines)
+    got = sorted((r.CN, r.problem) for r in bank_quality.contract_date_anomalies(t).collect())
+    assert got == [("C1", "closed_before_open"), ("C2", "opened_before_birth")]
