@@ -33,10 +33,13 @@ def test_report_stays_in_the_jvm_and_prunes_columns(spark):
 
 def test_latest_balance_combines_before_the_shuffle(spark):
     text = plan_text(bank.latest_balance_at(spark, table_root("sf0.01")))
+    tree = text.split("\n\n")[0].splitlines()
+    nodes = [line.strip(" :+-") for line in tree]
+    exchange = next(i for i, n in enumerate(nodes) if n.startswith("Exchange"))
+    assert any("Aggregate" in n for n in nodes[:exchange])
+    assert any("Aggregate" in n for n in nodes[exchange + 1 :])
     assert "partial_max" in text
-    first_exchange = text.index("Exchange")
-    assert text.index("partial_max") > first_exchange  # details follow the tree
-    assert "Window" not in text.split("\n\n")[0]
+    assert not any(n.startswith("Window") for n in nodes)
 
 
 def test_as_of_filter_reaches_the_scan(spark):
