@@ -6,6 +6,12 @@ ones and takes the winner per account again (a partial aggregate, like the
 full computation), so a stored row is replaced only when a new row wins and
 repeating a merge changes nothing.  Every merge writes a new numbered
 version next to the previous one instead of overwriting the folder it reads.
+
+A merge reads only the new loads from the history, plus the stored table,
+which has one row per account; that table is rewritten each time, so merges
+cost in proportion to the number of accounts, not the length of the history.
+A version counts only once its write has committed (``_SUCCESS``), so a
+merge that failed halfway is ignored and simply redone.
 """
 
 from __future__ import annotations
