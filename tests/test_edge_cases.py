@@ -273,6 +273,7 @@ def test_one_pass_group_total_matches_join_back(tables):
 def test_jdbc_arguments_are_checked(spark):
     from kopek.sources.jdbc import read_jdbc
 
+    # Made-up connection details; no connection is ever opened.
     with pytest.raises(ValueError):
         read_jdbc(spark, "jdbc:none", user="u", password="p")
     with pytest.raises(ValueError):

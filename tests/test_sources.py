@@ -38,6 +38,7 @@ def test_line_numbers_across_blocks(spark, scratch_dir):
 
 def test_records_separated_by_blank_lines(spark, scratch_dir):
     path = os.path.join(scratch_dir, "records.txt")
+    # Made-up two-record file, records separated by a blank line.
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("a\nb\n\nc\nd\n\n")
     rows = sorted((r.line_no, r.line) for r in read_numbered_lines(spark, path, separator="\n\n").collect())
