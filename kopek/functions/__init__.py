@@ -10,6 +10,7 @@ from kopek.functions.parsing import (
 )
 from kopek.functions.text import (
     decode_utf8,
+    fold_person_name,
     glob_to_regex,
     is_tag_shaped,
     markup_tags,
@@ -28,6 +29,7 @@ __all__ = [
     "parse_day_first_date",
     "parse_plain_number",
     "decode_utf8",
+    "fold_person_name",
     "glob_to_regex",
     "is_tag_shaped",
     "markup_tags",
