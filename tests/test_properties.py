@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 from kopek.plans.bank import latest_balance_unrounded
 from kopek.plans.tags import tag_filter, tag_tokens
 
-SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(
+    max_examples=25, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 dates = st.one_of(st.none(), st.dates(min_value=dt.date(2019, 1, 1), max_value=dt.date(2019, 1, 5)))
 amounts = st.one_of(st.none(), st.integers(-5, 5).map(lambda i: Decimal(i) / 2))
