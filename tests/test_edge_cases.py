@@ -317,3 +317,21 @@ def test_sorted_text_in_several_files_keeps_global_order(spark, scratch_dir):
     assert len(parts) == 4
     lines = [line for part in parts for line in open(part, encoding="utf-8").read().splitlines()]
     assert lines == [f"r{i:05d}" for i in range(5000)]
+
+
+def test_report_job_as_of(spark, tables, scratch_dir):
+    from kopek.jobs.balance_report import build_report_records
+
+    parquet = os.path.join(scratch_dir, "bank")
+    tables.customers.write.parquet(f"{parquet}/bank_customers.parquet")
+    tables.accounts.write.parquet(f"{parquet}/bank_accounts.parquet")
+    tables.balances.write.parquet(f"{parquet}/balance_history.parquet")
+    contracts = os.path.join(scratch_dir, "contracts")
+    os.makedirs(contracts)
+    with open(os.path.join(contracts, "c.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(CONTRACTS) + "\n")
+    records = build_report_records(
+        spark, BankDatabase(parquet_folder=parquet), contracts, as_of=dt.date(2021, 1, 15)
+    ).collect()
+    a10 = [r.result for r in records if r.account_number == "A10"]
+    assert a10 and all("по лицевому счету: 1.00\n" in text for text in a10)
