@@ -28,7 +28,7 @@ def _pack_batch(spark: SparkSession, folder: str, mask: str, table: str):
         rows = batch.where(F.col("path").rlike(pattern)).select(
             F.col("path").alias("filename"), decode_utf8(F.col("content")).alias("content")
         )
-        empty = [e.filename for e in select_files(spark, folder, mask) if e.length == 0]
+        empty = [e.filename for e in _selected_so_far(spark, folder, mask) if e.length == 0]
         if empty:
             done = _packed_before(spark, table, batch_id)
             fresh = spark.createDataFrame([(f,) for f in empty], "filename string").select(
@@ -42,6 +42,14 @@ def _pack_batch(spark: SparkSession, folder: str, mask: str, table: str):
     return pack
 
 
+def _selected_so_far(spark: SparkSession, folder: str, mask: str):
+    """Files the mask selects now; none yet is normal while files are arriving."""
+    try:
+        return select_files(spark, folder, mask)
+    except FileNotFoundError:
+        return []
+
+
 def _packed_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
     """Files packed by earlier batches, or None before the first batch is written."""
     fs, root = hadoop_filesystem(spark, table)
