@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopek.operators.latest import top_per_key
+from kopek.sources.files import hadoop_filesystem
 
 
 def publish_batch(batch: DataFrame, batch_id: int, table: str) -> None:
@@ -22,7 +23,20 @@ def publish_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
 
-def current_rows(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The latest published row of every key."""
+def current_rows(
+    spark: SparkSession,
+    table: str,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    schema: str,
+) -> DataFrame:
+    """The latest published row of every key.
+
+    Before the first batch has been published the result is empty, with
+    ``schema`` (the DDL of ``keys`` and ``columns``).
+    """
+    fs, root = hadoop_filesystem(spark, table)
+    if not fs.exists(root) or not fs.listStatus(root):
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(table)
     return top_per_key(log, list(keys), [F.col("batch_id")], list(columns))

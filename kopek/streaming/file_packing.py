@@ -86,5 +86,8 @@ def start_file_packing_stream(
 
 
 def packed_table(spark: SparkSession, table: str) -> DataFrame:
-    """``filename, content`` of everything packed so far."""
+    """``filename, content`` of everything packed so far (empty before the first batch)."""
+    fs, root = hadoop_filesystem(spark, table)
+    if not fs.exists(root) or not fs.listStatus(root):
+        return spark.createDataFrame([], "filename string, content string")
     return spark.read.parquet(table).select("filename", "content")

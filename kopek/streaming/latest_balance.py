@@ -62,5 +62,5 @@ def start_latest_balance_stream(
 
 def current_balances(spark: SparkSession, table: str) -> DataFrame:
     """``id, act_balance``: the published current balance, rounded to kopecks."""
-    rows = current_rows(spark, table, ["id"], ["balance_out_rub"])
+    rows = current_rows(spark, table, ["id"], ["balance_out_rub"], "id bigint, balance_out_rub decimal(28,3)")
     return rows.select("id", to_money("balance_out_rub").alias("act_balance"))

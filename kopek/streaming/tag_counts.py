@@ -51,4 +51,4 @@ def start_tag_counts_stream(
 
 def current_tag_counts(spark: SparkSession, table: str) -> DataFrame:
     """``Tag, Count`` as last published."""
-    return current_rows(spark, table, ["Tag"], ["Count"])
+    return current_rows(spark, table, ["Tag"], ["Count"], "Tag string, Count bigint")
