@@ -15,17 +15,43 @@ from pyspark.sql import functions as F
 from kopek.jobs._args import require
 from kopek.plans.tags import html_lines, tag_counts, tag_counts_markup, tag_filter, tag_tokens
 from kopek.sinks import append_csv
+from kopek.functions.text import decode_utf8
 from kopek.sources.files import read_html_files
+from kopek.sources.lines import read_numbered_lines
 
 
-def count_tags_in_folder(spark: SparkSession, input_path: str, *, mode: str = "line") -> DataFrame:
+def html_lines_in_folder(spark: SparkSession, input_path: str, *, splittable: bool = False) -> DataFrame:
+    """``(path, line_no, line)`` of the HTML files under ``input_path``.
+
+    By default each page is read whole and cut into lines in its own row,
+    which needs no shuffle.  ``splittable=True`` reads through Spark's text
+    source instead, so a very large file is split over many tasks; lines are
+    then numbered with a small per-block table, a byte-order mark is dropped
+    from each file's first line, and invalid UTF-8 is replaced per line.
+    """
+    if not splittable:
+        files = read_html_files(spark, input_path).select(F.col("filename").alias("path"), "body")
+        return html_lines(files)
+    lines = read_numbered_lines(spark, input_path, path_glob="*.html")
+    text = decode_utf8(F.col("line").cast("binary"))
+    first = F.col("line_no") == 1
+    return lines.select(
+        "path",
+        "line_no",
+        F.when(first, F.regexp_replace(text, r"\A\x{FEFF}", "")).otherwise(text).alias("line"),
+    )
+
+
+def count_tags_in_folder(
+    spark: SparkSession, input_path: str, *, mode: str = "line", splittable: bool = False
+) -> DataFrame:
     """``(Tag, Count)`` over the HTML files under ``input_path``.
 
     ``mode="line"`` uses the whitespace-run tokenizer; ``mode="markup"``
-    counts every ``<...>`` tag instead.
+    counts every ``<...>`` tag instead.  ``splittable`` is passed to
+    :func:`html_lines_in_folder`.
     """
-    files = read_html_files(spark, input_path).select(F.col("filename").alias("path"), "body")
-    lines = html_lines(files)
+    lines = html_lines_in_folder(spark, input_path, splittable=splittable)
     if mode == "line":
         return tag_counts(tag_filter(tag_tokens(lines)))
     if mode == "markup":
@@ -40,7 +66,9 @@ def run_tag_frequency(
     output_path: str | None,
     mode: str = "line",
     num_files: int = 1,
+    splittable: bool = False,
 ) -> None:
     """Count tags under ``input_path`` and append the counts to ``output_path``."""
     require(input_path=input_path, output_path=output_path)
-    append_csv(count_tags_in_folder(spark, input_path, mode=mode), output_path, num_files=num_files)
+    counts = count_tags_in_folder(spark, input_path, mode=mode, splittable=splittable)
+    append_csv(counts, output_path, num_files=num_files)
