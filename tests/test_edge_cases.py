@@ -335,3 +335,12 @@ def test_report_job_as_of(spark, tables, scratch_dir):
     ).collect()
     a10 = [r.result for r in records if r.account_number == "A10"]
     assert a10 and all("по лицевому счету: 1.00\n" in text for text in a10)
+
+
+def test_mask_with_only_empty_files(spark, drop):
+    from kopek.sources.files import read_whole_files
+
+    rows = read_whole_files(spark, drop, "empty.*").collect()
+    assert [(r.length, bytes(r.body)) for r in rows] == [(0, b"")]
+    with pytest.raises(FileNotFoundError):
+        read_whole_files(spark, drop, "empty.*", keep_empty=False)
