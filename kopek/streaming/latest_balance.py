@@ -35,22 +35,28 @@ def latest_balance_updates(balances: DataFrame) -> DataFrame:
 
 def start_latest_balance_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     table: str,
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream Parquet balance files from ``source`` into the published ``table``.
+    """Stream balance rows from ``source`` into the published ``table``.
 
-    Files are taken oldest first; ``available_now`` processes what is there
-    and stops, otherwise the query keeps running on new files.
+    ``source`` is a folder of Parquet balance files, taken oldest first, or
+    any streaming DataFrame with the balance columns (a message queue, say).
+    ``available_now`` processes what is there and stops, otherwise the query
+    keeps running on new input.
     """
-    reader = spark.readStream.schema(BALANCE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = latest_balance_updates(reader.parquet(source))
+    if isinstance(source, DataFrame):
+        rows = source
+    else:
+        reader = spark.readStream.schema(BALANCE_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        rows = reader.parquet(source)
+    updates = latest_balance_updates(rows)
     writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: publish_batch(batch, batch_id, table))
