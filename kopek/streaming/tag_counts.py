@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kopek.plans.tags import html_lines, tag_filter, tag_tokens
+from kopek.plans.tags import html_lines, tag_counts, tag_counts_markup, tag_filter, tag_tokens
 from kopek.streaming.changelog import current_rows, publish_batch
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -26,8 +26,13 @@ def start_tag_counts_stream(
     *,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    mode: str = "line",
 ) -> StreamingQuery:
-    """Count tags of the HTML files landing under ``folder`` into ``table``."""
+    """Count tags of the HTML files landing under ``folder`` into ``table``.
+
+    ``mode`` is ``"line"`` (the whitespace-run tokenizer) or ``"markup"``
+    (every ``<...>`` tag), as in the batch job.
+    """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
@@ -37,9 +42,13 @@ def start_tag_counts_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(folder).select("path", F.col("content").alias("body"))
-    counts = tag_filter(tag_tokens(html_lines(files))).groupBy(F.col("piece").alias("Tag")).agg(
-        F.count(F.lit(1)).alias("Count")
-    )
+    lines = html_lines(files)
+    if mode == "line":
+        counts = tag_counts(tag_filter(tag_tokens(lines)))
+    elif mode == "markup":
+        counts = tag_counts_markup(lines)
+    else:
+        raise ValueError(f"unknown mode {mode!r}; use 'line' or 'markup'")
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: publish_batch(batch, batch_id, table))
