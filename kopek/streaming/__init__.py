@@ -1 +1,19 @@
 """Structured Streaming versions of the latest balance, tag counts and file packing."""
+
+from kopek.streaming.file_packing import packed_table, start_file_packing_stream
+from kopek.streaming.latest_balance import (
+    current_balances,
+    latest_balance_updates,
+    start_latest_balance_stream,
+)
+from kopek.streaming.tag_counts import current_tag_counts, start_tag_counts_stream
+
+__all__ = [
+    "packed_table",
+    "start_file_packing_stream",
+    "current_balances",
+    "latest_balance_updates",
+    "start_latest_balance_stream",
+    "current_tag_counts",
+    "start_tag_counts_stream",
+]
