@@ -1 +1,7 @@
 """The three batch jobs: balance report, tag frequency and file packing."""
+
+from kopek.jobs.balance_report import BankDatabase, run_balance_report
+from kopek.jobs.file_packing import run_file_packing
+from kopek.jobs.tag_frequency import run_tag_frequency
+
+__all__ = ["BankDatabase", "run_balance_report", "run_file_packing", "run_tag_frequency"]
