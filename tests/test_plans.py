@@ -105,3 +105,18 @@ def test_hot_name_is_split_across_tasks(spark):
     # 6 Org accounts x 58800 Org contracts, plus the other accounts' rows.
     assert rows > 6 * 58000
     assert "skew=true" in plan or "isSkewJoin=true" in plan
+
+
+def test_tag_job_plan_stays_in_the_jvm(spark, scratch_dir):
+    import os
+
+    from kopek.jobs.tag_frequency import count_tags_in_folder
+
+    # Made-up page so the job has a file to plan over.
+    os.makedirs(os.path.join(scratch_dir, "www"))
+    with open(os.path.join(scratch_dir, "www", "p.html"), "wb") as fh:
+        fh.write(b"<ul>\n")
+    for splittable in (False, True):
+        text = plan_text(count_tags_in_folder(spark, os.path.join(scratch_dir, "www"), splittable=splittable))
+        assert not any(node in text for node in PYTHON_NODES)
+        assert "partial_count" in text
