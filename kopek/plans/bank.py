@@ -274,6 +274,25 @@ def balance_report(
     )
 
 
+def report_totals_by_branch(t: BankTables) -> DataFrame:
+    """Per contract branch: the report rows it accounts for and their balance total.
+
+    A report row takes the branch of the contract row it was fanned out
+    with; rows without a contract form the NULL branch.  Columns: branch,
+    report_rows, total (sum of act_balance, NULLs skipped, NULL when none).
+    """
+    accounts = _accounts_with_balance(t, None).where(F.col("ledger").isNotNull())
+    branches = t.contracts.where(F.col("name").isNotNull()).select("name", "branch")
+    matched = accounts.join(branches, "name", "inner")
+    alone = accounts.join(contract_counts(t), "name", "left_anti").withColumn(
+        "branch", F.lit(None).cast("string")
+    )
+    rows = matched.unionByName(alone.select(*matched.columns))
+    return rows.groupBy("branch").agg(
+        F.count(F.lit(1)).alias("report_rows"), F.sum("act_balance").cast(TOTAL).alias("total")
+    )
+
+
 def customer_latest_totals(t: BankTables) -> DataFrame:
     """Per customer owning accounts: id, name, accounts, total of current balances."""
     owned = t.accounts.select(F.col("id").alias("account"), F.col("customer_id").alias("id"))
@@ -343,6 +362,10 @@ def balance_report_as_of_at(spark: SparkSession, root: str) -> DataFrame:
     return balance_report(BankTables.from_parquet(spark, root), as_of=DEFAULT_AS_OF)
 
 
+def report_totals_by_branch_at(spark: SparkSession, root: str) -> DataFrame:
+    return report_totals_by_branch(BankTables.from_parquet(spark, root))
+
+
 def customer_latest_totals_at(spark: SparkSession, root: str) -> DataFrame:
     return customer_latest_totals(BankTables.from_parquet(spark, root))
 

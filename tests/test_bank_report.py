@@ -23,6 +23,7 @@ QUERIES = {
     "balance_report_as_of": bank.balance_report_as_of_at,
     "balance_report_count_once": bank.balance_report_count_once_at,
     "customer_latest_totals": bank.customer_latest_totals_at,
+    "report_totals_by_branch": bank.report_totals_by_branch_at,
 }
 
 
