@@ -1,0 +1,40 @@
+"""Connected components of a graph given by its links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kopek.llm.storage import checkpointed
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest reachable node of every linked node: columns ``node`` and ``root``.
+
+    ``links`` has the columns ``a`` and ``b`` of one orderable type.  Each round
+    moves links towards the smallest neighbour, first those to larger nodes,
+    then those to smaller ones, until every node points straight at its
+    root.  The number of rounds grows with the logarithm of the longest chain.
+    A node with very many links is combined before the shuffle and joined back,
+    never gathered.  Links from a node to itself and null ends are ignored; no
+    links give no rows.
+    """
+    stars = checkpointed(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
+    state = None
+    while state != (state := _fingerprint(stars)):
+        both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
+        larger = (
+            both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        )
+        smallest = larger.groupBy("a").agg(F.min("b").alias("root"))
+        hooked = larger.join(smallest, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        stars = checkpointed(smallest.select("a", F.col("root").alias("b")).union(hooked).distinct())
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())

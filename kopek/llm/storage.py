@@ -1,0 +1,40 @@
+"""Where intermediate results and written files go."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors can write to.
+
+    It is the session's ``spark.checkpoint.dir``.  A local session without
+    one gets a new temporary folder; on a cluster the setting is required,
+    because executors do not share their local disks.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder is None:
+        if not (context.master or "").startswith("local") or "cluster" in context.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="kopek-checkpoints-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep its rows in the shared folder.
+
+    Later uses read the stored rows, also after an executor is lost.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
