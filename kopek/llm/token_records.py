@@ -187,13 +187,13 @@ def stored_tokens_at(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.sum("n_tokens").alias("tokens"))
         .select("file_no", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("file_start"))
     )
-    return (
-        read_token_records(index, folder)
-        .join(files, "file_no")
-        .select(
-            "doc_id",
-            (F.col("file_start") + F.col("first_token")).alias("start"),
-            (F.octet_length("token_bytes") / 4).cast("long").alias("n_tokens"),
-            F.crc32("token_bytes").alias("ids_crc32"),
-        )
+    records = read_token_records(index, folder).select(
+        "doc_id",
+        "file_no",
+        "first_token",
+        (F.octet_length("token_bytes") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_bytes").alias("ids_crc32"),
+    )
+    return records.join(files, "file_no").select(
+        "doc_id", (F.col("file_start") + F.col("first_token")).alias("start"), "n_tokens", "ids_crc32"
     )
