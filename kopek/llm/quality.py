@@ -171,16 +171,16 @@ def with_quality(
     """
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for texts, *metadata in batches:
-            scores = np.full(len(texts), 0.5)
-            for at in range(0, len(texts) if model else 0, 500):
-                part = slice(at, at + 500)
-                scores[part] = model.score(_feature_rows(texts.iloc[part], [m.iloc[part] for m in metadata]))
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for rows in batches:
+            scores = np.full(len(rows), 0.5)
+            for at in range(0, len(rows) if model else 0, 500):
+                text, *metadata = (values for _, values in rows.iloc[at : at + 500].items())
+                scores[at : at + 500] = model.score(_feature_rows(text, metadata))
             yield pd.Series(scores)
 
-    columns = [F.col(text_col), *(F.col(c).cast("double") for c in metadata_cols)]
-    return docs.withColumn(score_col, score(*columns))
+    columns = [F.col(text_col).alias("text"), *(F.col(c).cast("double").alias(f"m{i}") for i, c in enumerate(metadata_cols))]
+    return docs.withColumn(score_col, score(F.struct(*columns)))
 
 
 def quality_scores_at(spark: SparkSession, root: str) -> DataFrame:

@@ -92,8 +92,10 @@ def _found(text: Column, allowed: Sequence[str]) -> dict[str, Column]:
     return found
 
 
-def secret_spans(docs: DataFrame, text_col: str = "text", allowed: Sequence[str] = ALLOWED) -> DataFrame:
-    """``docs`` with ``secrets``: the spans of likely secrets in each whole text, sorted.
+def secret_spans(
+    docs: DataFrame, text_col: str = "text", allowed: Sequence[str] = ALLOWED, spans_col: str = "secrets"
+) -> DataFrame:
+    """``docs`` with ``spans_col``: the spans of likely secrets in each whole text, sorted.
 
     A span is a struct of ``start``, ``order``, ``kind`` and ``end`` (characters from 0,
     end exclusive).  Kinds are ``assign`` (a value given to a password, token
@@ -103,7 +105,7 @@ def secret_spans(docs: DataFrame, text_col: str = "text", allowed: Sequence[str]
     pattern of ``allowed`` are no entropy finds; the other kinds stay.
 
     Null and empty texts have no secrets.  Each row is scanned alone, so
-    repeated rows do not matter.  A column already named ``secrets`` is replaced.
+    repeated rows do not matter.  A column already named ``spans_col`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
 
@@ -113,7 +115,7 @@ def secret_spans(docs: DataFrame, text_col: str = "text", allowed: Sequence[str]
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), order, kind, s["end"].alias("end")))
 
     spans = [named(found, order, kind) for order, (kind, found) in enumerate(_found(text, allowed).items())]
-    return docs.withColumn("secrets", F.array_sort(F.concat(*spans)))
+    return docs.withColumn(spans_col, F.array_sort(F.concat(*spans)))
 
 
 def redact_secrets(
@@ -123,7 +125,7 @@ def redact_secrets(
 
     Texts without secrets, null ones included, stay as they are.
     """
-    scanned = secret_spans(docs.withColumn("_text", F.col(text_col)), "_text", allowed)
+    scanned = secret_spans(docs.withColumn("_text", F.col(text_col)), "_text", allowed, "_secrets")
 
     def join(state: Column, span: Column) -> Column:
         """Cut what lies between the spans so far and this one, unless they overlap."""
@@ -137,7 +139,7 @@ def redact_secrets(
         return F.concat(F.array_join(state["parts"], ""), rest)
 
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-    redacted = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, join, finish)).otherwise(F.col("_text"))
+    redacted = F.when(F.size("_secrets") > 0, F.aggregate("_secrets", start, join, finish)).otherwise(F.col("_text"))
     return scanned.withColumn(text_col, redacted).select(docs.columns)
 
 
