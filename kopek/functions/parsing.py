@@ -29,7 +29,11 @@ _DAY_FIRST = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
 _PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A field that opens with a double quote, up to its closing quote (a
 # backslash escapes the next character) or, when unterminated, to the end.
-_QUOTED_FIELD = r'(^|;)"([^"\\]|\\.)*("|$)'
+# The possessive quantifier never goes back, so a field may have any length.
+_QUOTED_FIELD = r'(?s)(^|;)"(?:[^"\\]|\\.)*+("|$)'
+# The first ten fields of a line.
+_FIELD = r'(?:"(?:[^"\\]|\\.)*+(?:"[^;]*+|$)|[^;]*+)'
+_TEN_FIELDS = rf"(?s)^{_FIELD}(?:;{_FIELD}){{0,9}}+"
 # Characters up to U+0020: a line made only of these is blank.
 _BLANK = r"^[\x00-\x20]*$"
 
@@ -49,6 +53,12 @@ def is_blank_line(col: Column) -> Column:
     return col.rlike(_BLANK)
 
 
+def first_ten_fields(line: Column) -> Column:
+    """The line without what follows its tenth field."""
+    cut = F.regexp_extract(line, _TEN_FIELDS, 0)
+    return F.when(contract_field_count(line) > len(CONTRACT_COLUMNS), cut).otherwise(line)
+
+
 def contract_field_count(line: Column) -> Column:
     """Number of ``;``-separated fields, ignoring separators inside quotes.
 

@@ -16,11 +16,13 @@ from kopek.jobs._args import require
 from kopek.plans.tags import html_lines, tag_counts, tag_counts_markup, tag_filter, tag_tokens
 from kopek.sinks import append_csv
 from kopek.functions.text import decode_utf8
-from kopek.sources.files import read_html_files
-from kopek.sources.lines import read_numbered_lines
+from kopek.sources.files import qualified_folder, read_html_files
+from kopek.sources.lines import read_lines, read_numbered_lines
 
 
-def html_lines_in_folder(spark: SparkSession, input_path: str, *, splittable: bool = False) -> DataFrame:
+def html_lines_in_folder(
+    spark: SparkSession, input_path: str, *, splittable: bool = False, numbered: bool = True
+) -> DataFrame:
     """``(path, line_no, line)`` of the HTML files under ``input_path``.
 
     By default each page is read whole and cut into lines in its own row,
@@ -28,10 +30,15 @@ def html_lines_in_folder(spark: SparkSession, input_path: str, *, splittable: bo
     source instead, so a very large file is split over many tasks; lines are
     then numbered with a small per-block table, a byte-order mark is dropped
     from each file's first line, and invalid UTF-8 is replaced per line.
+    ``numbered=False`` leaves ``line_no`` NULL there and reads the files once.
     """
     if not splittable:
         files = read_html_files(spark, input_path).select(F.col("filename").alias("path"), "body")
-        return html_lines(files)
+        return html_lines(files, qualified_folder(spark, input_path))
+    if not numbered:
+        lines = read_lines(spark, input_path, path_glob="*.html")
+        text = decode_utf8(F.col("line").cast("binary"))
+        return lines.select("path", F.lit(None).cast("long").alias("line_no"), text.alias("line"))
     lines = read_numbered_lines(spark, input_path, path_glob="*.html")
     text = decode_utf8(F.col("line").cast("binary"))
     first = F.col("line_no") == 1
@@ -51,7 +58,7 @@ def count_tags_in_folder(
     counts every ``<...>`` tag instead.  ``splittable`` is passed to
     :func:`html_lines_in_folder`.
     """
-    lines = html_lines_in_folder(spark, input_path, splittable=splittable)
+    lines = html_lines_in_folder(spark, input_path, splittable=splittable, numbered=False)
     if mode == "line":
         return tag_counts(tag_filter(tag_tokens(lines)))
     if mode == "markup":

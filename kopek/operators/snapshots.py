@@ -64,9 +64,10 @@ class LatestBalanceStore:
         )
 
     def write_snapshot(self, balances: DataFrame) -> int:
-        """Write version 0 from balance rows; returns the version number."""
-        self._write(self.winners(balances), 0)
-        return 0
+        """Write a new version from balance rows alone; returns its number."""
+        version = max(self.versions(), default=-1) + 1
+        self._write(self.winners(balances), version)
+        return version
 
     def merge(self, new_rows: DataFrame) -> int:
         """Merge newly loaded balance rows into a new version; returns its number."""

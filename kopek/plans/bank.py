@@ -175,9 +175,14 @@ def _accounts_with_balance(t: BankTables, balances: DataFrame | None) -> DataFra
     return customer_accounts(t).join(latest.select("id", "act_balance"), "id", "left")
 
 
-def fanned_out_rows(t: BankTables, balances: DataFrame | None = None) -> DataFrame:
+def fanned_out_rows(
+    t: BankTables, balances: DataFrame | None = None, totals: DataFrame | None = None
+) -> DataFrame:
     """Contract-fanned customer accounts with their ``act_balance``.
 
+    ``totals`` (``ledger``, ``sum_balance``) adds each ledger's total, also before
+    the fan-out, so the many rows of a busy ledger are never shuffled by it.
+
     The balance is attached to each account before the fan-out, so only one
     row per account is shuffled by account id.  The fan-out is an inner
     join on the name plus the accounts whose name has no contract, which
@@ -186,6 +191,9 @@ def fanned_out_rows(t: BankTables, balances: DataFrame | None = None) -> DataFra
     the ledger totals use as well.
     """
     accounts = _accounts_with_balance(t, balances)
+    if totals is not None:
+        totals = totals.select(F.col("ledger").alias("_ledger"), "sum_balance")
+        accounts = accounts.join(totals, F.col("ledger").eqNullSafe(F.col("_ledger"))).drop("_ledger")
     matched = accounts.join(contract_names(t), "name", "inner")
     alone = accounts.join(contract_counts(t), "name", "left_anti").withColumn(
         "CN", F.lit(None).cast("string")
@@ -214,10 +222,7 @@ def ledger_total_window(t: BankTables) -> DataFrame:
 
     Columns: ledger, id, CN, act_balance, sum_balance.
     """
-    rows = fanned_out_rows(t).select("ledger", "id", "CN", "act_balance")
-    totals = fanned_out_ledger_totals(t).withColumnRenamed("ledger", "_ledger")
-    out = rows.join(totals, rows["ledger"].eqNullSafe(totals["_ledger"]), "inner")
-    return out.select("ledger", "id", "CN", "act_balance", "sum_balance")
+    return fanned_out_rows(t, totals=fanned_out_ledger_totals(t)).select("ledger", "id", "CN", "act_balance", "sum_balance")
 
 
 def ledger_totals(t: BankTables) -> DataFrame:
@@ -258,12 +263,12 @@ def balance_report(
     """
     latest = latest_balance(t) if as_of is None else latest_balance_as_of(t, as_of)
     latest = latest.select("id", "act_balance")
-    rows = fanned_out_rows(t, latest).where(F.col("ledger").isNotNull())
     if count_once:
         totals = ledger_totals_count_once(t, latest)
     else:
         totals = fanned_out_ledger_totals(t, latest).where(F.col("ledger").isNotNull())
-    return rows.join(totals, "ledger", "inner").select(
+    rows = fanned_out_rows(t, latest, totals).where(F.col("ledger").isNotNull())
+    return rows.select(
         "name",
         "CN",
         "account_number",

@@ -16,12 +16,6 @@ array functions on the file's own row and need no shuffle at all.
 
 from __future__ import annotations
 
-import sys
-import zlib
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,35 +27,36 @@ from kopek.functions.text import (
     tag_pieces,
 )
 from kopek.sinks import preview
+from kopek.sources.files import below
 from kopek.sources.tables import read_table
 
-# The Python code of this module runs in Spark's Python workers; shipping it
-# by value spares every executor from having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 #: Rows shown by the console preview.
 PREVIEW_ROWS = 20
 #: Size of the top-tags report.
 DEFAULT_TOP = 20
-#: Counters kept per task by the heavy-hitter sketch; counts are then
-#: underestimated by at most N / (counters + 1) for N tag occurrences.
-HEAVY_HITTER_COUNTERS = 2000
 #: Share of all tag occurrences a tag must reach to be reported, after the
 #: sketch's error is allowed for.
 HEAVY_HITTER_SHARE = 0.0075
-#: Buckets the heavy-hitter candidates are spread over when thresholded.
-HEAVY_HITTER_BUCKETS = 64
+#: More tags than can reach that share.
+HEAVY_HITTERS = 200
+#: Tags that the sketch tracks at once.
+HEAVY_HITTER_COUNTERS = 10_000
 
 
-def html_files(files: DataFrame) -> DataFrame:
-    """Rows whose path ends in ``.html`` and has no hidden (``_``/``.``) segment."""
-    return files.where(F.col("path").endswith(".html") & ~F.col("path").rlike(r"(^|/)[_.]"))
+def html_files(files: DataFrame, folder: str = "") -> DataFrame:
+    """Rows whose path ends in ``.html`` and has no hidden (``_``/``.``) segment below ``folder``.
+
+    ``folder`` is the full location of the input folder if the paths are full
+    ones; its own name and those above it may be hidden.
+    """
+    inside = below(folder, "path") if folder else F.col("path")
+    return files.where(F.col("path").endswith(".html") & ~inside.rlike(r"(^|/)[_.]"))
 
 
-def html_lines(files: DataFrame) -> DataFrame:
-    """``(path, line_no, line)`` for every line of every HTML file."""
+def html_lines(files: DataFrame, folder: str = "") -> DataFrame:
+    """``(path, line_no, line)`` for every line of every HTML file; ``folder`` as in :func:`html_files`."""
     text = split_lines(decode_utf8(F.col("body")))
-    return html_files(files).select("path", F.posexplode(text).alias("i", "line")).select(
+    return html_files(files, folder).select("path", F.posexplode(text).alias("i", "line")).select(
         "path", (F.col("i") + 1).cast("long").alias("line_no"), "line"
     )
 
@@ -129,81 +124,28 @@ def approx_distinct_tags(tags: DataFrame, rsd: float = 0.01) -> DataFrame:
     return tags.agg(F.approx_count_distinct("piece", rsd).cast("double").alias("distinct_tags"))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One task's heavy-hitter summary: at most ``HEAVY_HITTER_COUNTERS`` tags.
-
-    Counts are merged batch by batch; when more tags than counters remain,
-    the next-largest count is subtracted from all and non-positive ones are
-    dropped.  Every kept count underestimates the true one by at most
-    ``seen / (counters + 1)``.  Each tag row carries a bucket derived from
-    the tag; the task's total ``seen`` is emitted once per bucket (with a
-    NULL tag) so that every bucket learns the global total.
-    """
-    kept = pd.Series(dtype="int64")
-    seen = 0
-    for batch in batches:
-        counts = batch["piece"].value_counts()
-        seen += int(counts.sum())
-        kept = kept.add(counts, fill_value=0).astype("int64")
-        if len(kept) > HEAVY_HITTER_COUNTERS:
-            cut = kept.nlargest(HEAVY_HITTER_COUNTERS + 1).iloc[-1]
-            kept = kept[kept > cut] - cut
-    tags = list(kept.index)
-    yield pd.DataFrame(
-        {
-            "bucket": [zlib.crc32(t.encode("utf-8")) % HEAVY_HITTER_BUCKETS for t in tags]
-            + list(range(HEAVY_HITTER_BUCKETS)),
-            "Tag": tags + [None] * HEAVY_HITTER_BUCKETS,
-            "est": list(kept.astype("float64")) + [0.0] * HEAVY_HITTER_BUCKETS,
-            "seen": [0.0] * len(tags) + [float(seen)] * HEAVY_HITTER_BUCKETS,
-        }
-    )
-
-
 def approx_top_tags(tags: DataFrame) -> DataFrame:
     """Heavy-hitter tags with estimated counts, in one pass of bounded memory.
 
-    Each task summarises its tags with a Misra-Gries sketch of fixed size.
-    Summaries are summed per tag, which keeps the error bound; the per-task
-    totals travel with every bucket of tags, so a window per bucket knows
-    the total number of occurrences without a second pass over the data and
-    without gathering all candidates in one task.  Tags whose estimate
-    reaches ``HEAVY_HITTER_SHARE`` of all occurrences are returned.
+    A sketch of frequent items and the number of all occurrences come from the
+    same aggregate.  Tags whose estimate reaches ``HEAVY_HITTER_SHARE`` of all
+    occurrences are returned; fewer than ``HEAVY_HITTERS`` tags can.
     """
-    summaries = tags.select("piece").mapInPandas(
-        _misra_gries, "bucket int, Tag string, est double, seen double"
-    )
-    merged = summaries.groupBy("bucket", "Tag").agg(
-        F.sum("est").alias("est"), F.sum("seen").alias("seen")
-    )
-    total = F.sum("seen").over(Window.partitionBy("bucket"))
+    frequent = F.expr(f"approx_top_k(piece, {HEAVY_HITTERS}, {HEAVY_HITTER_COUNTERS})")
+    found = tags.agg(frequent.alias("frequent"), F.count("piece").alias("total"))
     return (
-        merged.withColumn("total", total)
-        .where(F.col("Tag").isNotNull() & (F.col("est") >= F.lit(HEAVY_HITTER_SHARE) * F.col("total")))
-        .select("Tag", F.col("est").alias("est_count"))
+        found.select("total", F.inline("frequent").alias("Tag", "est_count"))
+        .where(F.col("Tag").isNotNull() & (F.col("est_count") >= HEAVY_HITTER_SHARE * F.col("total")))
+        .select("Tag", F.col("est_count").cast("double").alias("est_count"))
     )
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread a small input over the cluster before CPU-heavy per-row work.
-
-    A source with fewer partitions than the cluster's default parallelism
-    (a table stored as one row group, say) would leave cores idle during
-    tokenizing; such input is repartitioned round-robin.  Large inputs
-    already arrive in many partitions and are left untouched.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 # --------------------------------------------------------------------------
 # Entry points over the ``web_files`` table in a folder
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
-    return spread_rows(read_table(spark, root, "web_files").select("path", "body"))
+    return read_table(spark, root, "web_files").select("path", "body")
 
 
 def _tags(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kopek.functions.parsing import (
     CONTRACT_COLUMNS,
+    first_ten_fields,
     is_blank_line,
     parse_day_first_date,
     parse_plain_number,
@@ -29,7 +30,7 @@ _DATES = ("birth_date", "open_date", "close_date")
 
 def split_contract_fields(line: F.Column) -> F.Column:
     """The ten fields of a line as a struct of strings (empty field: NULL)."""
-    return F.from_csv(line, F.lit(_RAW_SCHEMA), CONTRACT_CSV_OPTIONS)
+    return F.from_csv(first_ten_fields(line), F.lit(_RAW_SCHEMA), CONTRACT_CSV_OPTIONS)
 
 
 def parse_contract_lines(lines: DataFrame) -> DataFrame:

@@ -67,12 +67,19 @@ def start_file_packing_stream(
     *,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_file_age: str = "36500d",
 ) -> StreamingQuery:
-    """Pack files that ``mask`` selects in ``folder`` into ``table`` as they arrive."""
+    """Pack files that ``mask`` selects in ``folder`` into ``table`` as they arrive.
+
+    A file is read whatever its age; Spark then remembers every file name it has
+    seen.  A smaller ``max_file_age`` (before the newest file) bounds that memory
+    but skips older files that arrive late.
+    """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", max_file_age)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -41,6 +41,7 @@ def start_latest_balance_stream(
     *,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_file_age: str = "36500d",
 ) -> StreamingQuery:
     """Stream balance rows from ``source`` into the published ``table``.
 
@@ -48,11 +49,15 @@ def start_latest_balance_stream(
     any streaming DataFrame with the balance columns (a message queue, say).
     ``available_now`` processes what is there and stops, otherwise the query
     keeps running on new input.
+
+    A file is read whatever its age; Spark then remembers every file name it has
+    seen.  A smaller ``max_file_age`` (before the newest file) bounds that memory
+    but skips older files that arrive late.
     """
     if isinstance(source, DataFrame):
         rows = source
     else:
-        reader = spark.readStream.schema(BALANCE_SCHEMA)
+        reader = spark.readStream.schema(BALANCE_SCHEMA).option("maxFileAge", max_file_age)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         rows = reader.parquet(source)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kopek.plans.tags import html_lines, tag_counts, tag_counts_markup, tag_filter, tag_tokens
+from kopek.sources.files import qualified_folder
 from kopek.streaming.changelog import current_rows, publish_batch
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -27,22 +28,28 @@ def start_tag_counts_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     mode: str = "line",
+    max_file_age: str = "36500d",
 ) -> StreamingQuery:
     """Count tags of the HTML files landing under ``folder`` into ``table``.
 
     ``mode`` is ``"line"`` (the whitespace-run tokenizer) or ``"markup"``
     (every ``<...>`` tag), as in the batch job.
+
+    A file is read whatever its age; Spark then remembers every file name it has
+    seen.  A smaller ``max_file_age`` (before the newest file) bounds that memory
+    but skips older files that arrive late.
     """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.html")
+        .option("maxFileAge", max_file_age)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(folder).select("path", F.col("content").alias("body"))
-    lines = html_lines(files)
+    lines = html_lines(files, qualified_folder(spark, folder))
     if mode == "line":
         counts = tag_counts(tag_filter(tag_tokens(lines)))
     elif mode == "markup":
