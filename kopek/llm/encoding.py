@@ -5,34 +5,44 @@ from __future__ import annotations
 import functools
 import json
 import re
+from collections.abc import Callable
 
 import numpy as np
-import tiktoken
 from tokenizers import Tokenizer
 
-# The split pattern of byte-level BPE vocabularies.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Parts of a text that no token of a byte-level vocabulary spans: Latin letters up to a
+# sign or space, other visible characters, and white space, of which the last space
+# belongs to what follows.
+PART = re.compile(
+    rf" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+(?=[!-/:-@\[-`{{-~{SPACE}]|\Z)"
+    rf"| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+)
+KNOWN = 600_000  # parts per Python worker; about 120 MB
+KNOWN_LENGTH = 40
 
-# tiktoken's pattern engine runs out of stack on longer runs of white space.
-LONG_SPACE = re.compile(r"\s{10000}")
 
+class _Known(dict):
+    """The ids of strings, as bytes; short ones are encoded when first met and kept."""
 
-def _byte_of_character() -> dict[str, int]:
-    """How byte-level vocabularies write bytes: printable ones as themselves, the rest from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    rest = (b for b in range(256) if b not in printable)
-    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(rest)}
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, key: str) -> bytes:
+        ids = self._encode(key)
+        if len(key) <= KNOWN_LENGTH and len(self) < KNOWN:
+            self[key] = ids
+        return ids
 
 
 class TextEncoder:
     """Encodes texts with the vocabulary file ``path`` of the tokenizers library.
 
     The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``.
-    For a plain byte-level BPE file, tiktoken computes them from the same
-    vocabulary in a fifth of the time.  It gets the texts on which both
-    libraries follow the same rules: Latin-1 characters, no special token and
-    no extreme run of white space in the text.  All other texts, and all other kinds of vocabulary files,
-    go through the tokenizers library itself.
+    With a plain byte-level vocabulary no token spans two words, so the library
+    encodes a common word once per worker, not at each of its places.  Texts that
+    hold a special token, and other kinds of vocabularies, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -43,44 +53,24 @@ class TextEncoder:
             spec = json.load(file)
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._special = [token["content"] for token in spec["added_tokens"]]
-        self._fast = self._fast_encoding(spec)
-
-    @staticmethod
-    def _fast_encoding(spec: dict) -> tiktoken.Encoding | None:
-        model, split = spec["model"], spec["pre_tokenizer"] or {}
-        plain = (
+        split = spec["pre_tokenizer"] or {}
+        self._by_part = (
             spec["normalizer"] is None
-            and model["type"] == "BPE"
             and split.get("type") == "ByteLevel"
             and split.get("use_regex", True)
             and not split["add_prefix_space"]
-            and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+            and not spec["model"].get("dropout")
         )
-        if not plain:
-            return None
-        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        ids = [model["vocab"][token] for token in merged]
-        if ids != sorted(ids):  # tiktoken merges in the order of the ids
-            return None
-        byte = _byte_of_character()
-        special = {token["content"] for token in spec["added_tokens"]}
-        ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
-        return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._parts = _Known(self._whole)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one whole text as little-endian unsigned 32-bit integers."""
-        if self._fast is not None and self._is_simple(text):
-            return np.array(self._fast.encode_ordinary(text), "<u4")
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _is_simple(self, text: str) -> bool:
-        if any(token in text for token in self._special) or LONG_SPACE.search(text):
-            return False
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            return False
-        return True
+        if not self._by_part or any(token in text for token in self._special):
+            return np.frombuffer(self._whole(text), "<u4")
+        return np.frombuffer(b"".join(map(self._parts.__getitem__, PART.findall(text))), "<u4")
 
 
 @functools.cache

@@ -25,7 +25,8 @@ PATTERNS = (
 )
 
 # Runs of 20 or more characters of the class that hold a digit, which keeps plain words out.
-CANDIDATE = r"(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]+"
+# Only the start of a run is tried, so that a very long run without digits is read once.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]+"
 WINDOW = 20
 # Bits per character that a window of random characters of a class exceeds and words do not.
 CLASSES = ((r"^([0-9a-f-]+|[0-9A-F-]+)$", 3.0), (r"^([0-9a-z_-]+|[0-9A-Z_-]+)$", 3.6), (r"", 3.8))
@@ -109,7 +110,6 @@ def secret_spans(
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
 
-
     def named(spans: Column, order: int, kind: str) -> Column:
         order, kind = F.lit(order).alias("order"), F.lit(kind).alias("kind")
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), order, kind, s["end"].alias("end")))

@@ -27,7 +27,7 @@ def ids_of(text: str | None, end: int) -> list[int]:
 
 
 @settings(max_examples=200, derandomize=True, deadline=None)
-@given(st.text(st.characters(max_codepoint=0x3FF)) | st.text("ab '\n\t.1é²_<|endoftext>"))
+@given(st.text() | st.text("ab  '\n\t.1é²\x1c\x85\xa0\u2003\u3000_s") | st.text("<|endoftext> "))
 def test_encoder_gives_the_ids_of_the_tokenizers_library(text):
     assert [*text_encoder(BYTE_BPE).encode(text), 0] == ids_of(text, 0)
 
