@@ -20,7 +20,8 @@ from kopek.functions.parsing import (
 )
 from kopek.functions.text import fold_person_name
 from kopek.plans.bank import BankTables, contract_names, customer_accounts
-from kopek.sources.delimited import split_contract_fields
+from kopek.sources.delimited import parse_contract_lines, split_contract_fields
+from kopek.sources.tables import read_table
 
 
 def namesake_customers(t: BankTables) -> DataFrame:
@@ -139,21 +140,21 @@ def contract_line_validation(t: BankTables) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
-def contract_date_anomalies(t: BankTables) -> DataFrame:
-    """Contract rows whose parsed dates contradict each other.
+def contract_date_anomalies(exports: DataFrame) -> DataFrame:
+    """Rows of dated contract exports whose parsed dates contradict each other.
 
-    One row per contract row and problem: ``closed_before_open`` when
+    One row per line and problem: ``closed_before_opened`` when
     close_date is earlier than open_date, ``opened_before_birth`` when
     open_date is earlier than birth_date.  Rows whose dates did not parse
     are left to :func:`contract_line_validation`.
     """
     problems = F.array(
-        F.when(F.col("close_date") < F.col("open_date"), F.lit("closed_before_open")),
+        F.when(F.col("close_date") < F.col("open_date"), F.lit("closed_before_opened")),
         F.when(F.col("open_date") < F.col("birth_date"), F.lit("opened_before_birth")),
     )
     return (
-        t.contracts.select(
-            "file_name", "line_no", "name", "CN", "birth_date", "open_date", "close_date",
+        parse_contract_lines(exports, "exported_on").select(
+            "file_name", "line_no", "exported_on", "name", "CN", "birth_date", "open_date", "close_date",
             F.explode(problems).alias("problem"),
         )
         .where(F.col("problem").isNotNull())
@@ -170,7 +171,7 @@ def write_quarantine(t: BankTables, path: str) -> None:
 
 
 def contract_date_anomalies_at(spark: SparkSession, root: str) -> DataFrame:
-    return contract_date_anomalies(BankTables.from_parquet(spark, root))
+    return contract_date_anomalies(read_table(spark, root, "contract_exports"))
 
 
 def namesake_customers_at(spark: SparkSession, root: str) -> DataFrame:

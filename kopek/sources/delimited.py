@@ -33,14 +33,15 @@ def split_contract_fields(line: F.Column) -> F.Column:
     return F.from_csv(first_ten_fields(line), F.lit(_RAW_SCHEMA), CONTRACT_CSV_OPTIONS)
 
 
-def parse_contract_lines(lines: DataFrame) -> DataFrame:
+def parse_contract_lines(lines: DataFrame, *kept: str) -> DataFrame:
     """Typed contract rows from ``(file_name, line_no, line)`` rows.
 
     Blank lines are skipped.  Dates must be real ``dd.MM.yyyy`` dates and
     ``col9`` a plain number; anything else in those fields becomes NULL.
+    Further columns of ``lines`` named in ``kept`` follow the line number.
     """
     raw = lines.where(~is_blank_line(F.col("line"))).select(
-        "file_name", "line_no", split_contract_fields(F.col("line")).alias("f")
+        "file_name", "line_no", *kept, split_contract_fields(F.col("line")).alias("f")
     )
     typed = []
     for name in CONTRACT_COLUMNS:
@@ -50,7 +51,7 @@ def parse_contract_lines(lines: DataFrame) -> DataFrame:
         elif name == "col9":
             field = parse_plain_number(field)
         typed.append(field.alias(name))
-    return raw.select("file_name", "line_no", *typed)
+    return raw.select("file_name", "line_no", *kept, *typed)
 
 
 def read_contract_files(

@@ -15,6 +15,7 @@ TABLES = [
     "bank_accounts",
     "balance_history",
     "contract_lines",
+    "contract_exports",
     "web_files",
 ]
 

@@ -117,7 +117,6 @@ def test_contract_date_anomalies(spark):
             ("f", 3, "C;01.01.1990;;;;C3;10.05.2020;10.05.2021"),
         ],
         "file_name string, line_no int, line string",
-    )
-    t = bank_quality.BankTables(customers=None, accounts=None, balances=None, contract_lines=lines)
-    got = sorted((r.CN, r.problem) for r in bank_quality.contract_date_anomalies(t).collect())
-    assert got == [("C1", "closed_before_open"), ("C2", "opened_before_birth")]
+    ).selectExpr("*", "DATE'2022-06-30' AS exported_on")
+    got = sorted((r.CN, r.problem) for r in bank_quality.contract_date_anomalies(lines).collect())
+    assert got == [("C1", "closed_before_opened"), ("C2", "opened_before_birth")]
