@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopek.jobs._args import require
-from kopek.sinks import write_parquet
+from kopek.sinks import preview, write_parquet
 from kopek.sources.files import decode_whole_files, read_whole_files
 
 
@@ -34,11 +34,17 @@ def run_file_packing(
     output_path: str | None,
     num_files: int = 1,
     keep_empty: bool = True,
+    preview_rows: int = 0,
 ) -> None:
-    """Pack the selected files into Parquet at ``output_path``."""
+    """Pack the selected files into Parquet at ``output_path``.
+
+    With ``preview_rows`` that many written rows and the schema are printed.
+    """
     require(input_path=input_path, mask=mask, output_path=output_path)
     write_parquet(packed_files(spark, input_path, mask, keep_empty=keep_empty), output_path,
                   num_files=num_files)
+    if preview_rows:
+        preview(read_packed(spark, output_path), preview_rows)
 
 
 def read_packed(spark: SparkSession, output_path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kopek.jobs._args import require
 from kopek.plans.tags import html_lines, tag_counts, tag_counts_markup, tag_filter, tag_tokens
-from kopek.sinks import append_csv
+from kopek.sinks import append_csv, preview
 from kopek.functions.text import decode_utf8
 from kopek.sources.files import qualified_folder, read_html_files
 from kopek.sources.lines import read_lines, read_numbered_lines
@@ -74,8 +74,15 @@ def run_tag_frequency(
     mode: str = "line",
     num_files: int = 1,
     splittable: bool = False,
+    preview_rows: int = 0,
 ) -> None:
-    """Count tags under ``input_path`` and append the counts to ``output_path``."""
+    """Count tags under ``input_path`` and append the counts to ``output_path``.
+
+    With ``preview_rows`` that many counts and the schema are printed; this
+    counts a second time.
+    """
     require(input_path=input_path, output_path=output_path)
     counts = count_tags_in_folder(spark, input_path, mode=mode, splittable=splittable)
     append_csv(counts, output_path, num_files=num_files)
+    if preview_rows:
+        preview(counts, preview_rows)
