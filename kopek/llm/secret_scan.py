@@ -24,9 +24,8 @@ PATTERNS = (
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 
-# Runs of 20 or more characters of the class that hold a digit, which keeps plain words out.
-# Only the start of a run is tried, so that a very long run without digits is read once.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]+"
+# Runs of 20 or more characters of the class; only the start of a run is tried, so that each is read once.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # Bits per character that a window of random characters of a class exceeds and words do not.
 CLASSES = ((r"^([0-9a-f-]+|[0-9A-F-]+)$", 3.0), (r"^([0-9a-z_-]+|[0-9A-Z_-]+)$", 3.6), (r"", 3.8))
