@@ -57,7 +57,9 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
         counts = F.transform(
             state["counts"], lambda n, code: n + (code == new).cast("int") - (code == old).cast("int")
         )
-        entropy = F.when(leaving - 1 + old > 0, log2(window) - total / window).otherwise(0.0)
+        # Padding leaves first, so the window is full from the step on in which the last of it leaves.
+        full = (old > 0) | (leaving == 1)
+        entropy = F.when(full, log2(window) - total / window).otherwise(0.0)
         return F.struct(
             counts.alias("counts"), total.alias("total"), F.greatest(state["best"], entropy).alias("best")
         )
