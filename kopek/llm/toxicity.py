@@ -16,17 +16,22 @@ from pyspark.sql import functions as F
 from kopek.llm.labelled import fit_logistic, labelled_sample
 from kopek.sources.tables import read_table
 
-# Letters of other scripts that look like Latin ones, and signs written for letters.
+# Letters of other scripts that look like Latin ones, and digits and signs written for letters.
+# As 1, ! and | stand for both i and l, these two are one letter.  Signs become capitals, for they
+# may also be what they are: a word can start or end at one.
 LOOK_ALIKE = dict(
-    zip("авекмнорстухіјѕԁһӏοαειντυρκχ01345789@$€!", "abekmhopctyxijsdhloaeivtupkxoieastbgasei", strict=True)
+    zip("авекмнорстухіјѕԁһӏοαειντυρκχl01345789@$€!|", "abekmhopctyxijsdhioaeivtupkxioieastbgASEII", strict=True)
 )
-SHORTEST, LONGEST = 4, 12  # letters of a lexicon entry
+SIGNS = "AEIS"
+EDGES = " " + SIGNS
+SHORTEST, LONGEST = 4, 12  # letters of a word's beginning in the lexicon
+WHOLE = 3  # letters of the words that are in the lexicon as a whole, as too many others begin like them
 # Log-likelihood that an entry needs, so that none of a million word beginnings gets in by chance.
 EVIDENCE = 20
 
 
 class Fold(dict):
-    """Translation table to lower-case look-alike letters, with all else as spaces."""
+    """Translation table to look-alike letters, in capitals for signs, with all else as spaces."""
 
     def __missing__(self, code: int) -> str:
         letter = chr(code - 0xFEE0 if 0xFF01 <= code <= 0xFF5E else code).lower()
@@ -45,7 +50,10 @@ def fold(text: str | None) -> str:
 
 @dataclass
 class ToxicityModel:
-    """Beginnings of toxic words with their weights, harmless phrases, and the scale of the score."""
+    """Beginnings of toxic words with their weights, harmless phrases, and the scale of the score.
+
+    Terms of up to three letters stand for whole words.
+    """
 
     terms: dict[str, float] = field(default_factory=dict)
     exceptions: list[str] = field(default_factory=list)
@@ -68,22 +76,26 @@ class Matcher:
         self._model = model
         self._automaton = ahocorasick.Automaton()
         for phrase in model.exceptions:
-            starts = [i for i, c in enumerate(phrase[:-1]) if c == " "]
-            self._automaton.add_word(phrase, (phrase, starts))
+            letters = fold(phrase).lower().strip()
+            starts = [0, *(i + 1 for i, c in enumerate(letters) if c == " ")]
+            self._automaton.add_word(letters, (phrase, len(letters), True, starts))
         for term in model.terms:
-            self._automaton.add_word(f" {term}", (term, None))
+            letters = fold(term).lower().strip()
+            self._automaton.add_word(letters, (term, len(letters), len(letters) <= WHOLE, None))
         self._automaton.make_automaton()
 
     def hits(self, folded: str) -> list[tuple[int, str]]:
-        """Start and term of each match that is not inside an exception."""
+        """Start and term of each match at the start of a word that is not inside an exception."""
         if not len(self._automaton):
             return []
         found, harmless = [], set()
-        for end, (entry, starts) in self._automaton.iter(folded):
+        for end, (entry, length, whole, starts) in self._automaton.iter(folded.lower()):
+            first = end - length + 1
+            if folded[first - 1] not in EDGES or whole and folded[end + 1] not in EDGES:
+                continue
             if starts is None:
-                found.append((end - len(entry), entry))
+                found.append((first, entry))
             else:
-                first = end - len(entry) + 1
                 harmless.update(first + start for start in starts)
         return [hit for hit in found if hit[0] not in harmless]
 
@@ -99,7 +111,17 @@ class Matcher:
 
 
 def _beginnings(folded: str) -> set[str]:
-    return {word[:n] for word in set(folded.split()) for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
+    """What a lexicon could hold of a text: beginnings of its words, and its words of three letters."""
+    found = set()
+    for word in set(folded.split()):
+        letters = word.lower()
+        starts = [0] if letters == word else [0, *(i + 1 for i, c in enumerate(word) if c in SIGNS)]
+        for start in starts:
+            end = start + WHOLE
+            if len(word) == end or len(word) > end and word[end] in SIGNS:
+                found.add(letters[start:end])
+            found.update(letters[start:n] for n in range(start + SHORTEST, min(len(word), start + LONGEST) + 1))
+    return found
 
 
 def _count_per_label(sample: DataFrame, entries_of) -> DataFrame:
@@ -131,8 +153,8 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learn the lexicon from at most ``max_docs`` labelled documents.
 
-    Terms are beginnings of words that are far more common in toxic documents
-    than in others, weighted by the logarithm of that ratio; of overlapping
+    Terms are beginnings of words, and whole words of three letters, that are far more
+    common in toxic documents than in others, weighted by the logarithm of that ratio; of overlapping
     beginnings the most telling one stays.  A term together with the word
     before or behind it becomes an exception if the pair is found in several
     harmless documents and no toxic one.  At most ``max_terms`` terms and as many
@@ -162,7 +184,9 @@ def learn_toxicity(
     inner: set[str] = set()  # beginnings of the terms
     for row in ranked:
         entry = row["entry"]
-        if len(terms) < max_terms and entry not in inner and not any(entry[:n] in terms for n in range(len(entry))):
+        if len(terms) < max_terms and entry not in inner and not any(
+            entry[:n] in terms for n in range(SHORTEST, len(entry))
+        ):
             terms[entry] = row["weight"]
             inner.update(entry[:n] for n in range(SHORTEST, len(entry)))
 
@@ -172,9 +196,9 @@ def learn_toxicity(
         found = set()
         for start, _ in plain.matcher().hits(folded):
             word, *behind = folded[start : start + 100].split()[:2]
-            before = folded[max(0, start - 50) : start].split()[-1:]
-            found.update(f" {word} {w} " for w in behind)
-            found.update(f" {w} {word} " for w in before)
+            before = folded[max(0, start - 50) : start].rstrip(SIGNS).split()[-1:]
+            phrases = [f"{word} {w}".rstrip(EDGES) for w in behind] + [f"{w} {word}".strip(EDGES) for w in before]
+            found.update(phrase.lower() for phrase in phrases if " " in phrase)
         return found
 
     harmless = _count_per_label(sample, pairs).where("toxic = 0 and other >= 3")

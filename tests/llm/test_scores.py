@@ -41,6 +41,27 @@ def test_folded_spellings_and_exceptions():
     assert model.matcher().score("megagrumph") == pytest.approx(none, abs=0.01)
 
 
+def test_signs_and_digits_for_letters():
+    """The insults and the harmless phrase are made up for the test."""
+    model = toxicity.ToxicityModel({"glimpard": 5.0, "askrel": 5.0, "zug": 5.0}, ["zug valley"], (-5.0, 3.0, 0.0))
+    score = model.matcher().score
+    none = score("you there")
+    for word in ("g1impard", "gl1mpard", "g!|mpard", "@glimpard", "!!gl1mp@rd", "@$krel", "!@$krel", "zug", "$zug!!", "so!zug"):
+        assert score(f"you {word}") > 0.5 > none, word
+    for word in ("zugs", "azug", "skrel", "Zug Valley!", "!zug valley"):
+        assert score(f"you {word}") == none, word
+
+
+def test_short_insults_are_learned_as_whole_words(spark):
+    """The insult is made up for the test."""
+    texts = [("you !zug" if i % 4 == 0 else "a zugspitze tour") + f" number{i}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels)
+    assert "zug" in model.terms
+    assert model.matcher().score("what a zug") > 0.5 > model.matcher().score("the zugspitze")
+
+
 def test_interactions_equal_the_sum_over_all_pairs():
     rng = np.random.default_rng(2)
     x, v = rng.normal(size=(3, 6)), rng.normal(size=(6, 2))
