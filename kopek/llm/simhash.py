@@ -201,14 +201,18 @@ def near_duplicate_groups(
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id.
 
-    ``options`` go to :func:`near_duplicate_groups`.  Rows that repeat an id are
-    one document and stay together.  Rows without an id stay.
+    ``options`` go to :func:`near_duplicate_groups`.  Rows count one by one: of rows
+    that repeat an id and text one stays, and an id with two different texts can
+    stay for either.  A row without an id stays only if its group has no ids.
     """
-    groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **options)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    # The rows are stored with their keys, because keys made anew could differ.
+    key = F.struct(F.col(id_col).isNull(), F.col(id_col), F.monotonically_increasing_id().alias("key"))
+    rows = checkpointed(docs.select("*", key.alias("_row")))
+    groups = near_duplicate_groups(rows, id_col="_row", text_col=text_col, **options)
+    copies = groups.where("_row <> component_id").select(F.col("_row.key").alias("_copy"))
+    return rows.join(copies, F.col("_row.key") == F.col("_copy"), "left_anti").select(docs.columns)
 
 
 def near_duplicates_at(spark: SparkSession, root: str) -> DataFrame:

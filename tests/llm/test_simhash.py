@@ -43,10 +43,18 @@ def test_groups_of_awkward_rows(clashing):
     assert groups == {1: 1, 2: 1, 3: 3, 4: 3, 5: 3, 6: 6, 7: 7, 8: 8, 9: 9, None: None}
 
 
-def test_one_document_of_each_group_stays(clashing):
+def test_one_row_of_each_group_stays(clashing):
     kept = simhash.without_near_duplicates(clashing)
     assert kept.columns == clashing.columns
-    assert sorted(repr(row.doc_id) for row in kept.collect()) == sorted(map(repr, [1, 3, 6, 7, 8, 8, 9, None]))
+    assert sorted(repr(row.doc_id) for row in kept.collect()) == sorted(map(repr, [1, 3, 6, 7, 8, 9, None]))
+
+
+def test_every_text_keeps_a_row_whatever_its_ids(spark):
+    """Id 2 has two texts and is a copy for the first alone; one text has no id at all."""
+    one, two, three = "the first text of all", "another story about ships", "nobody numbered these words"
+    rows = [(1, one), (2, one), (2, two), (5, two), (None, two), (None, three), (None, three)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, one), (2, two), (None, three)], key=repr)
 
 
 def test_no_documents(no_docs):
