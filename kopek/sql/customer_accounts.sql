@@ -1,6 +1,11 @@
--- Every account with the name of the customer who owns it, by name.
--- {accounts} are the accounts, {customers} the customer register.
-SELECT owner.name, account_number, ledger_account AS ledger, acc.id
-FROM {accounts} AS acc, {customers} AS owner
-WHERE acc.customer_id = owner.id
-ORDER BY owner.name
+-- The accounts of known customers, sorted by the customer's name.
+-- An account without a customer_id, or with one that no customer has, is left out.
+-- {customers}: id, name.  {accounts}: id, customer_id, account_number, ledger_account.
+SELECT
+    customer.name,
+    account.account_number,
+    account.ledger_account AS ledger,
+    account.id
+FROM {accounts} AS account
+INNER JOIN {customers} AS customer ON customer.id = account.customer_id
+ORDER BY customer.name
