@@ -15,5 +15,8 @@ applies it to the tables in ``folder``:
 ``token_records``        token ids in checksummed binary record files
 ``quality``              quality scores from a factorisation machine
 ``token_counts``         token counts without encoding
+``mixing``               documents taken from each source to match target weights
+``clustering``           clusters of vectors around moving centroids
+``spelling``             spelling variants of the corpus's words
 =======================  =====================================================
 """
