@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,14 @@ from kopek.llm.storage import checkpointed, stored
 
 LETTERS = "a-zÀ-ÿ"
 WORDS_AT_ONCE = 1 << 18
-GROUPS = 12
-# Words are dealt over tasks by their counts of the first letter groups, each up to 1000 (larger ones count as 1000).
-DEALT_GROUPS = 4
+# Letters fall into classes by their code point, and each class into groups.
+CLASSES = 5
+GROUPS = 4
+LEVELS = CLASSES * GROUPS
+LEAF = 8
+# Words are dealt over tasks by the sum of their class counts times powers of STEP, cut to 60 bits.
 STEP = 1024
+BRANCH_BITS = (1 << 60) - 1
 TRIE_WORDS = 50_000
 
 
@@ -54,66 +59,80 @@ def word_counts(docs: DataFrame, text_col: str = "text", least_letters: int = 5,
 
 
 def letter_counts(words: list[str]) -> np.ndarray:
-    """One row per word: how many of its letters fall in each letter group (code point modulo ``GROUPS``)."""
-    letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4") % GROUPS
+    """One row per word: how many of its letters fall in each letter group, the groups of a class side by side."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+    group = letters % CLASSES * GROUPS + letters // CLASSES % GROUPS
     owner = np.repeat(np.arange(len(words)), [len(word) for word in words])
-    return np.bincount(owner * GROUPS + letters, minlength=len(words) * GROUPS).reshape(-1, GROUPS)
+    return np.bincount(owner * LEVELS + group, minlength=len(words) * LEVELS).reshape(-1, LEVELS)
 
 
-def one_edit_apart(a: str, b: str) -> bool:
-    """Whether one inserted, deleted or replaced letter makes ``a`` into ``b``."""
-    if len(a) > len(b):
-        a, b = b, a
-    if len(b) - len(a) > 1 or a == b:
+def one_edit_apart(short: str, long: str) -> bool:
+    """Whether one replaced letter, or one more in ``long``, makes the words equal; ``short`` is no longer than ``long``."""
+    if len(long) - len(short) > 1 or short == long:
         return False
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[same + (len(a) == len(b)) :] == b[same + 1 :]
+    same = next((i for i, (x, y) in enumerate(zip(short, long)) if x != y), len(short))
+    return short[same + (len(short) == len(long)) :] == long[same + 1 :]
 
 
 class FrequencyTrie:
-    """Words arranged by how many letters of each group they hold, one group per level."""
+    """Words arranged by how many letters of each group they hold, one group per level.
 
-    def __init__(self) -> None:
-        self.root: dict = {}
+    Entries are (letter counts, word, number).  A branch ends where few words are left.
+    """
+
+    def __init__(self, entries: list[tuple[list[int], str, int]]):
+        self.root = self._arrange(entries, 0)
 
-    def add(self, counts: list[int], word: str, n: int) -> None:
-        node = self.root
-        for count in counts[:-1]:
-            node = node.setdefault(count, {})
-        node.setdefault(counts[-1], []).append((word, n))
+    def _arrange(self, entries: list, level: int) -> dict | list:
+        if len(entries) <= LEAF or level == LEVELS:
+            return entries
+        branches: dict = {}
+        for entry in entries:
+            branches.setdefault(entry[0][level], []).append(entry)
+        return {count: self._arrange(part, level + 1) for count, part in branches.items()}
 
     def near(self, counts: list[int], word: str) -> list[tuple[str, int]]:
-        """The words one edit away from ``word``, with their numbers.
+        """The words one edit away from ``word``, with their numbers; of each pair, only one word finds the other.
 
-        An edit adds at most one letter and takes at most one away.  The search
-        goes down to every word whose counts allow that, with one letter too
-        many and one too few to spend on the way, and compares the words there.
+        One edit adds at most one letter and takes at most one away.  The search
+        goes down to all words whose counts allow that, with a surplus of one
+        and then a deficit of one to spend on the way, and compares the words there.
+        So the longer word of a pair is found, or that with more letters
+        in the first group that differs, or else the later one.
         """
         found = []
-        stack = [(self.root, 0, 1, 1)]
+        size = len(word)
+        # The edit spares the first or the last half of the word.
+        head, tail = word[: size // 2], word[size // 2 :]
+        stack = [(self.root, 0, 1, 0)]
         while stack:
             node, level, surplus, deficit = stack.pop()
-            if level == GROUPS:
-                found += [entry for entry in node if one_edit_apart(word, entry[0])]
+            if isinstance(node, list):
+                for others, other, n in node:
+                    if other.startswith(head) or other.endswith(tail):
+                        later = len(other) > size or len(other) == size and (others, other) > (counts, word)
+                        if later and one_edit_apart(word, other):
+                            found.append((other, n))
                 continue
             count = counts[level]
+            level += 1
             if count in node:
-                stack.append((node[count], level + 1, surplus, deficit))
+                stack.append((node[count], level, surplus, deficit))
             if surplus and count + 1 in node:
-                stack.append((node[count + 1], level + 1, 0, deficit))
+                stack.append((node[count + 1], level, 0, 1))
             if deficit and count - 1 in node:
-                stack.append((node[count - 1], level + 1, surplus, 0))
+                stack.append((node[count - 1], level, 0, 0))
         return found
 
 
 def _with_branch(words: DataFrame) -> DataFrame:
-    """``words`` with ``branch``, a number made of the counts of the first letter groups."""
+    """``words`` with ``branch``, a number made of their letter counts by class."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = STEP ** np.arange(DEALT_GROUPS)
+        steps = STEP ** np.arange(CLASSES)
         for batch in batches:
-            counts = letter_counts(batch.column(0).to_pylist())[:, :DEALT_GROUPS]
-            branch = pa.array(np.minimum(counts, 1000) @ steps, pa.int64())
+            counts = letter_counts(batch.column(0).to_pylist()).reshape(-1, CLASSES, GROUPS).sum(2)
+            branch = pa.array(counts @ steps & BRANCH_BITS, pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, branch], ["word", "n", "branch"])
 
     return words.select("word", "n").mapInArrow(place, "word string, n long, branch long")
@@ -121,17 +140,19 @@ def _with_branch(words: DataFrame) -> DataFrame:
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Near words within each branch, whose rows come together: first the words to find, then those that look."""
-    at, trie = None, FrequencyTrie()
+    at, entries, trie = None, [], None
     for batch in batches:
         branches, chunks, looking, words, numbers = (column.to_pylist() for column in batch.columns)
         found: list[tuple[str, str, int]] = []
         for *key, looks, word, n, counts in zip(branches, chunks, looking, words, numbers, letter_counts(words).tolist()):
             if key != at:
-                at, trie = key, FrequencyTrie()
-            if looks:
-                found += [(word, *entry) for entry in trie.near(counts, word)]
-            else:
-                trie.add(counts, word, n)
+                at, entries, trie = key, [], None
+            if not looks:
+                entries.append((counts, word, n))
+                continue
+            trie = trie or FrequencyTrie(entries)
+            for near, near_n in trie.near(counts, word):
+                found += [(word, near, near_n), (near, word, n)]
         columns = zip(*found) if found else ([], [], [])
         types = (pa.string(), pa.string(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["word", "near", "near_n"])
@@ -147,12 +168,13 @@ def near_words(words: DataFrame) -> DataFrame:
     placed = stored(_with_branch(words), "words")
     branches = placed.groupBy("branch").agg(F.ceil(F.count("*") / TRIE_WORDS).cast("int").alias("chunks"))
     branches = stored(branches, "branches")
-    steps = [STEP**i for i in range(DEALT_GROUPS)]
-    reach = {0, *steps, *(-s for s in steps), *(a - b for a in steps for b in steps)}
+    steps = [STEP**i for i in range(CLASSES)]
+    reach = [0, *steps, *(more - less for more, less in combinations(steps, 2))]  # surplus first, as in the trie
     chunk = F.pmod(F.xxhash64("word"), F.col("chunks")).cast("int")
     kept = placed.join(branches, "branch").select("branch", chunk.alias("chunk"), F.lit(False).alias("looks"), "word", "n")
+    visited = F.array(*[(F.col("branch") + step).bitwiseAND(BRANCH_BITS) for step in reach])
     looking = (
-        placed.select("word", "n", F.explode(F.array(*[F.col("branch") + step for step in sorted(reach)])).alias("branch"))
+        placed.select("word", "n", F.explode(visited).alias("branch"))
         .join(branches, "branch")
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select("branch", "chunk", F.lit(True).alias("looks"), "word", "n")

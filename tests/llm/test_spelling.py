@@ -52,7 +52,7 @@ def test_long_chain_of_forms(spark):
 
 
 def test_very_long_words(spark):
-    """More letters of a group than the deal over tasks tells apart."""
+    """More letters of a class than the key by which words are dealt has room for."""
     long = "lx" * 1500
     counts = {long: 3, long + "l": 30, long[:-1]: 4, long[1:] + "q": 5, "l" + long[1:-1] + "z": 3}
     rows = spelling.spelling_variants(spark.createDataFrame(list(counts.items()), "word string, n long")).collect()
