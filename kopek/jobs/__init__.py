@@ -1,7 +1,16 @@
-"""The three batch jobs: balance report, tag frequency and file packing."""
+"""The batch jobs: balance report, customer statements, tag frequency, file packing and the word index."""
 
 from kopek.jobs.balance_report import BankDatabase, run_balance_report
+from kopek.jobs.customer_statements import run_customer_statements
 from kopek.jobs.file_packing import run_file_packing
 from kopek.jobs.tag_frequency import run_tag_frequency
+from kopek.jobs.word_index import run_word_index
 
-__all__ = ["BankDatabase", "run_balance_report", "run_file_packing", "run_tag_frequency"]
+__all__ = [
+    "BankDatabase",
+    "run_balance_report",
+    "run_customer_statements",
+    "run_file_packing",
+    "run_tag_frequency",
+    "run_word_index",
+]

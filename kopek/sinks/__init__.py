@@ -53,6 +53,15 @@ def preview(df: DataFrame, rows: int = 20, *, show: bool = True) -> DataFrame:
     return head
 
 
-def write_parquet(df: DataFrame, path: str, *, num_files: int = 1, codec: str = "snappy") -> None:
-    """Write Parquet compressed with ``codec``, replacing ``path``."""
-    df.repartition(num_files).write.mode("overwrite").option("compression", codec).parquet(path)
+def write_parquet(
+    df: DataFrame, path: str, *, num_files: int = 1, codec: str = "snappy", order: Sequence[str] = ()
+) -> None:
+    """Write Parquet compressed with ``codec``, replacing ``path``.
+
+    With ``order`` the files follow each other in the order of these columns.
+    """
+    if order:
+        parts = df.repartitionByRange(num_files, *order).sortWithinPartitions(*order)
+    else:
+        parts = df.repartition(num_files)
+    parts.write.mode("overwrite").option("compression", codec).parquet(path)
