@@ -16,7 +16,7 @@ from kopek.llm.decontamination import without_contaminated
 from kopek.llm.packing import pack_documents
 from kopek.llm.secret_scan import redact_secrets
 from kopek.llm.simhash import without_near_duplicates
-from kopek.llm.storage import new_folder
+from kopek.operators.storage import new_folder
 from kopek.llm.toxicity import learn_toxicity, with_toxicity
 from kopek.sources.tables import read_table
 
