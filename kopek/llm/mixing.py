@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kopek.llm.storage import stored
+from kopek.operators.storage import stored
 from kopek.sources.tables import read_table
 
 SPACE = r"\x20\x09-\x0D"

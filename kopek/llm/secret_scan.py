@@ -8,7 +8,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kopek.llm.spans import match_spans
+from kopek.llm.spans import match_spans, over_blocks
 from kopek.sources.tables import read_table
 
 # Kind, pattern, the capture group that holds the secret, and its least length.
@@ -29,6 +29,9 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # Bits per character that a window of random characters of a class exceeds and words do not.
 CLASSES = ((r"^([0-9a-f-]+|[0-9A-F-]+)$", 3.0), (r"^([0-9a-z_-]+|[0-9A-Z_-]+)$", 3.6), (r"", 3.8))
+# Paths, slugs and long names: words, capitals and numbers with signs between them.
+_PIECE = r"(?:[A-Z]?[a-z]+\d{0,4}|[A-Z]+|\d+)"
+NAME = rf"^[/_=+-]*{_PIECE}(?:[/_=+-]++{_PIECE})++[/_=+-]*$"
 ALLOWED = (
     r"(?i)example|sample|placeholder|dummy|redacted|changeme",
     r"(?i)0123456789|1234567890|abcdefghij",
@@ -37,45 +40,40 @@ ALLOWED = (
 
 
 def highest_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits per character, of any ``window`` characters of an ASCII text.
+    """The highest Shannon entropy, in bits per character, of any ``window`` characters of a text.
 
-    Sliding by one character changes two counts, so the counts and the sum of
-    n log n over them are kept up to date instead of counting each window anew.
+    Sliding by one character changes two counts, so only those are taken from
+    the window, and the sum of n log n over all counts is kept up to date.
     The window starts on padding (code 0) and counts once it holds none.
     """
-    codes = F.transform(F.split(text, ""), lambda c: F.ascii(c))
-    padding = F.array_repeat(F.lit(0), window)
-    steps = F.slice(F.arrays_zip(codes.alias("new"), F.concat(padding, codes).alias("old")), F.lit(1), F.char_length(text))
-    weights = F.array(*[F.lit(n * log2(n) if n else 0.0) for n in range(window + 2)])
-
-    def slide(state: Column, step: Column) -> Column:
-        new, old = step["new"], step["old"]
-        before = F.get(state["counts"], new)
-        leaving = F.get(state["counts"], old) + (new == old).cast("int")
-        total = state["total"] + F.get(weights, before + 1) - F.get(weights, before)
-        total = total - F.get(weights, leaving) + F.get(weights, leaving - 1)
-        counts = F.transform(
-            state["counts"], lambda n, code: n + (code == new).cast("int") - (code == old).cast("int")
-        )
-        # Padding leaves first, so the window is full from the step on in which the last of it leaves.
-        full = (old > 0) | (leaving == 1)
-        entropy = F.when(full, log2(window) - total / window).otherwise(0.0)
-        return F.struct(
-            counts.alias("counts"), total.alias("total"), F.greatest(state["best"], entropy).alias("best")
-        )
+    letters = F.slice(F.split(text, ""), F.lit(1), F.char_length(text))
+    weights = F.array(*[F.lit(n * log2(n) if n else 0.0) for n in range(window + 1)])
+    padding = F.lit("\0")
+
+    def count(letter: Column, held: Column) -> Column:
+        return F.char_length(held) - F.char_length(F.replace(held, letter, F.lit("")))
+
+    def slide(state: Column, new: Column) -> Column:
+        held = state["held"]
+        staying = F.substring(held, 2, window)
+        leaving = count(F.substring(held, 1, 1), held)
+        before = count(new, staying)
+        total = state["total"] - F.get(weights, leaving) + F.get(weights, leaving - 1)
+        total = total - F.get(weights, before) + F.get(weights, before + 1)
+        now = F.concat(staying, new)
+        entropy = F.when(F.contains(now, padding), 0.0).otherwise(log2(window) - total / window)
+        return F.struct(now.alias("held"), total.alias("total"), F.greatest(state["best"], entropy).alias("best"))
 
     start = F.struct(
-        F.concat(F.array(F.lit(window)), F.array_repeat(F.lit(0), 127)).alias("counts"),
-        F.lit(window * log2(window)).alias("total"),
-        F.lit(0.0).alias("best"),
+        F.lit("\0" * window).alias("held"), F.lit(window * log2(window)).alias("total"), F.lit(0.0).alias("best")
     )
-    return F.aggregate(steps, start, slide, lambda state: state["best"])
+    return F.aggregate(letters, start, slide, lambda state: state["best"])
 
 
 def _is_random(candidate: Column, allowed: Sequence[str]) -> Column:
     """Whether some window of the candidate is too random for its character class."""
     least = F.coalesce(*[F.when(candidate.rlike(characters), limit) for characters, limit in CLASSES])
-    suspect = candidate.rlike("[A-Za-z]")
+    suspect = candidate.rlike("[A-Za-z]") & ~candidate.rlike(NAME)
     for pattern in allowed:
         suspect &= ~candidate.rlike(pattern)
     return F.when(suspect, highest_entropy(candidate) > least).otherwise(False)
@@ -103,8 +101,9 @@ def secret_spans(
     end exclusive).  Kinds are ``assign`` (a value given to a password, token
     or key), ``access`` (cloud access keys), ``hex`` (long hexadecimal
     digests) and ``entropy``: strings of 20 or more characters in which a sliding
-    window is more random than its character class allows.  Strings that match a
-    pattern of ``allowed`` are no entropy finds; the other kinds stay.
+    window is more random than its character class allows.  Paths and names made of
+    words and numbers, and strings that match a pattern of ``allowed``, are no
+    entropy finds; the other kinds stay.
 
     Null and empty texts have no secrets.  Each row is scanned alone, so
     repeated rows do not matter.  A column already named ``spans_col`` is replaced.
@@ -128,19 +127,38 @@ def redact_secrets(
     """
     scanned = secret_spans(docs.withColumn("_text", F.col(text_col)), "_text", allowed, "_secrets")
 
-    def join(state: Column, span: Column) -> Column:
-        """Cut what lies between the spans so far and this one, unless they overlap."""
-        gap = F.substring(F.col("_text"), state["end"] + 1, span["start"] - state["end"])
+    def after(end: Column, span: Column) -> Column:
+        return F.greatest(end, span["end"])
+
+    def cut(state: Column, span: Column) -> Column:
+        """Keep what lies between the spans so far and this one, unless they touch."""
+        kept = F.struct(state["end"].alias("start"), span["start"].alias("end"))
         apart = (span["start"] > state["end"]) | (state["end"] == 0)
-        parts = F.when(apart, F.concat(state["parts"], F.array(gap, F.lit(mask)))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["end"], span["end"]).alias("end"), parts.alias("parts"))
+        pieces = F.when(apart, F.concat(state["pieces"], F.array(kept))).otherwise(state["pieces"])
+        return F.struct(after(state["end"], span).alias("end"), pieces.alias("pieces"))
+
+    def masked(spans: Column, end: Column) -> Column:
+        """The text from ``end`` to the last of the spans, which have a mask each.
+
+        Finding a place in a text takes longer the farther it is from the start, so
+        this part of the text is taken out first.
+        """
+        none = F.array().cast("array<struct<start:int,end:int>>")
+        pieces = F.aggregate(spans, F.struct(end.alias("end"), none.alias("pieces")), cut, lambda state: state["pieces"])
+        part = F.substring(F.col("_text"), end + 1, F.element_at(spans, -1)["start"] - end)
+
+        def join(part: Column) -> Column:
+            def piece(kept: Column) -> Column:
+                return F.concat(F.substring(part, kept["start"] - end + 1, kept["end"] - kept["start"]), F.lit(mask))
+
+            return F.array_join(F.transform(pieces, piece), "")
 
-    def finish(state: Column) -> Column:
-        rest = F.substring(F.col("_text"), state["end"] + 1, F.char_length("_text"))
-        return F.concat(F.array_join(state["parts"], ""), rest)
+        return F.get(F.transform(F.array(part), join), F.lit(0))
 
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-    redacted = F.when(F.size("_secrets") > 0, F.aggregate("_secrets", start, join, finish)).otherwise(F.col("_text"))
+    last = F.array_max(F.col("_secrets.end"))
+    rest = F.substring(F.col("_text"), last + 1, F.char_length("_text"))
+    text = F.concat(F.array_join(over_blocks(F.col("_secrets"), after, masked), ""), rest)
+    redacted = F.when(F.size("_secrets") > 0, text).otherwise(F.col("_text"))
     return scanned.withColumn(text_col, redacted).select(docs.columns)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kopek.llm.components import connected_components
-from kopek.llm.storage import checkpointed
+from kopek.operators.components import connected_components
+from kopek.operators.storage import checkpointed
 from kopek.sources.tables import read_table
 
 LOWER_CASE = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -195,7 +195,8 @@ def near_duplicate_groups(
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored before the join, so that Spark can split a large group over tasks.
+    groups = checkpointed(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = rooted.join(groups, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
 

@@ -2,10 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
+BLOCK = 200
+
+
+def over_blocks(
+    items: Column, forward: Callable[[Column, Column], Column], collect: Callable[[Column, Column], Column]
+) -> Column:
+    """An array with ``collect(block, place)`` for each block of ``BLOCK`` items.
+
+    ``forward(place, item)`` moves a place in a text, a whole number that starts at 0,
+    over an item, and ``collect`` gets the place before its block.  ``aggregate``
+    copies its state at each step, so one that collects the results of all
+    items takes quadratic time.  Here each collects those of a block.
+    """
+
+    def run(items: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(items) - 1, F.lit(BLOCK))
+        blocks = F.transform(starts, lambda start: F.slice(items, start + 1, F.lit(BLOCK)))
+
+        def reach(places: Column, block: Column) -> Column:
+            return F.concat(places, F.array(F.aggregate(block, F.element_at(places, -1), forward)))
+
+        places = F.aggregate(blocks, F.array(F.lit(0)), reach)
+        collected = F.zip_with(blocks, F.slice(places, F.lit(1), F.size(places) - 1), collect)
+        return F.when(F.size(items) > 0, collected)
+
+    return F.get(F.transform(F.array(items), run), F.lit(0))  # ``items`` is computed once
 
 
 def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
@@ -27,13 +55,16 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
         ),
     )
 
+    def after(at: Column, match: Column) -> Column:
+        return at + match["gap"] + match["length"]
+
     def add(state: Column, match: Column) -> Column:
-        start = state["at"] + match["gap"]
-        end = start + match["length"]
+        start, end = state["at"] + match["gap"], after(state["at"], match)
         span = F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def collect(block: Column, at: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+
     none = F.array().cast(SPAN)
-    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    spans = F.aggregate(lengths, first, add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    return F.when(text.rlike(pattern), F.flatten(over_blocks(lengths, after, collect))).otherwise(none)

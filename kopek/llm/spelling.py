@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kopek.llm.simhash import LOWER_CASE
-from kopek.llm.storage import checkpointed, stored
+from kopek.operators.storage import checkpointed, stored
 
 LETTERS = "a-zÀ-ÿ"
 WORDS_AT_ONCE = 1 << 18
