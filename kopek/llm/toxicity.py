@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -28,6 +29,7 @@ SHORTEST, LONGEST = 4, 12  # letters of a word's beginning in the lexicon
 WHOLE = 3  # letters of the words that are in the lexicon as a whole, as too many others begin like them
 # Log-likelihood that an entry needs, so that none of a million word beginnings gets in by chance.
 EVIDENCE = 20
+TWO_WORDS = re.compile("([^ ]+)(?: +([^ ]+))?")
 
 
 class Fold(dict):
@@ -48,6 +50,16 @@ def fold(text: str | None) -> str:
     return f" {(text or '').translate(FOLD)} "
 
 
+def word_before(folded: str, start: int) -> str:
+    """The whole word before the one at ``start``, without the signs that may precede the latter."""
+    while folded[start - 1] in SIGNS:
+        start -= 1
+    end = start
+    while end and folded[end - 1] == " ":
+        end -= 1
+    return folded[folded.rfind(" ", 0, end) + 1 : end]
+
+
 @dataclass
 class ToxicityModel:
     """Beginnings of toxic words with their weights, harmless phrases, and the scale of the score.
@@ -147,7 +159,6 @@ def learn_toxicity(
     labels: DataFrame,
     label_col: str = "toxic",
     max_docs: int = 10_000,
-    max_terms: int = 2_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
@@ -157,8 +168,8 @@ def learn_toxicity(
     common in toxic documents than in others, weighted by the logarithm of that ratio; of overlapping
     beginnings the most telling one stays.  A term together with the word
     before or behind it becomes an exception if the pair is found in several
-    harmless documents and no toxic one.  At most ``max_terms`` terms and as many
-    exceptions reach the driver.  Without toxic labels the model scores every text 0.
+    harmless documents and no toxic one.  The evidence alone decides what the lexicon
+    holds; its size is bounded by that of the sample.  Without toxic labels the model scores every text 0.
     """
     rows = docs.select(id_col, F.col(text_col).alias("text"))
     sample = labelled_sample(rows, labels, label_col, max_docs, id_col)
@@ -170,23 +181,20 @@ def learn_toxicity(
     least = max(3, toxic // 100)
     common = _count_per_label(sample.where("label = 1"), _beginnings).where(F.col("toxic") >= least)
     # Most beginnings that common in toxic documents are so in all; a second look counts them there.
-    common = {row["entry"] for row in common.orderBy(F.desc("toxic"), "entry").limit(50 * max_terms).collect()}
+    common = {row["entry"] for row in common.select("entry").collect()}
     ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("other") + 0.5) / (other + 1)))
     ranked = (
         _count_per_label(sample, lambda folded: _beginnings(folded) & common)
         .withColumn("weight", ratio)
         .where((F.col("weight") > 2) & (F.col("toxic") * F.col("weight") > EVIDENCE))
         .orderBy(F.desc(F.col("toxic") * F.col("weight")), "entry")
-        .limit(10 * max_terms)
         .collect()
     )
     terms: dict[str, float] = {}
     inner: set[str] = set()  # beginnings of the terms
     for row in ranked:
         entry = row["entry"]
-        if len(terms) < max_terms and entry not in inner and not any(
-            entry[:n] in terms for n in range(SHORTEST, len(entry))
-        ):
+        if entry not in inner and not any(entry[:n] in terms for n in range(SHORTEST, len(entry))):
             terms[entry] = row["weight"]
             inner.update(entry[:n] for n in range(SHORTEST, len(entry)))
 
@@ -195,14 +203,14 @@ def learn_toxicity(
     def pairs(folded: str) -> set[str]:
         found = set()
         for start, _ in plain.matcher().hits(folded):
-            word, *behind = folded[start : start + 100].split()[:2]
-            before = folded[max(0, start - 50) : start].rstrip(SIGNS).split()[-1:]
-            phrases = [f"{word} {w}".rstrip(EDGES) for w in behind] + [f"{w} {word}".strip(EDGES) for w in before]
+            word, behind = TWO_WORDS.match(folded, start).groups()
+            before = word_before(folded, start)
+            phrases = [f"{word} {behind}".rstrip(EDGES)] * bool(behind) + [f"{before} {word}".strip(EDGES)] * bool(before)
             found.update(phrase.lower() for phrase in phrases if " " in phrase)
         return found
 
     harmless = _count_per_label(sample, pairs).where("toxic = 0 and other >= 3")
-    exceptions = [row["entry"] for row in harmless.orderBy(F.desc("other"), "entry").limit(max_terms).collect()]
+    exceptions = [row["entry"] for row in harmless.orderBy("entry").collect()]
     model = ToxicityModel(terms, exceptions)
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -52,6 +52,15 @@ def test_signs_and_digits_for_letters():
         assert score(f"you {word}") == none, word
 
 
+def test_neighbours_of_a_term_are_taken_whole():
+    """Made-up words: the one before the term is longer than any in the language."""
+    text = toxicity.fold(f"a {'x' * 300}  !!zug {'y' * 300} end")
+    start = text.index("zug")
+    assert toxicity.word_before(text, start) == "x" * 300
+    assert toxicity.TWO_WORDS.match(text, start).groups() == ("zug", "y" * 300)
+    assert toxicity.word_before(toxicity.fold("zug"), 1) == ""
+
+
 def test_short_insults_are_learned_as_whole_words(spark):
     """The insult is made up for the test."""
     texts = [("you !zug" if i % 4 == 0 else "a zugspitze tour") + f" number{i}" for i in range(200)]
