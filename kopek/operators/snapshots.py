@@ -16,14 +16,12 @@ merge that failed halfway is ignored and simply redone.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopek.functions.money import to_money
 from kopek.operators.latest import latest_value_order, top_per_key
-from kopek.sources.files import hadoop_filesystem
+from kopek.sources.files import finished_folders
 
 
 class LatestBalanceStore:
@@ -34,15 +32,13 @@ class LatestBalanceStore:
         self.path = path.rstrip("/")
 
     def versions(self) -> list[int]:
-        fs, root = hadoop_filesystem(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            m = re.fullmatch(r"version=(\d+)", status.getPath().getName())
-            if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        return finished_folders(self.spark, self.path, "version")
+
+    def superseded(self, keep: int = 2) -> list[str]:
+        """Folders of all versions but the last ``keep``, which a clean-up of the storage may delete."""
+        if keep < 1:
+            raise ValueError("at least the current version must be kept")
+        return [f"{self.path}/version={version}" for version in self.versions()[:-keep]]
 
     def _write(self, rows: DataFrame, version: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/version={version}")

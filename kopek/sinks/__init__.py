@@ -7,22 +7,66 @@ shuffle instead of pulling the upstream work into a single task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 
+from kopek.operators.storage import new_folder
+from kopek.sources.files import hadoop_filesystem
+from kopek.sources.task_files import task_file_system, tasks_can_open
+
+_COPIED_AT_ONCE = 1 << 22  # bytes
+
 
 def write_sorted_text(
     df: DataFrame, path: str, sort_keys: Sequence[Column], *, column: str = "result", num_files: int = 1
 ) -> None:
     """Write one text column in ``sort_keys`` order, replacing ``path``.
 
-    The rows are range-partitioned into ``num_files`` sorted runs, so part
-    file ``i`` holds the ``i``-th key range and reading the parts in name
-    order gives the global order.  Sort keys need not be written.
+    The rows are range-partitioned and sorted in parallel, so part file ``i``
+    holds the ``i``-th key range and reading the parts in name order gives the
+    global order.  For a single file many tasks still sort, into the session's
+    shared folder, and one task copies their parts on.  Sort keys need not be written.
     """
-    ordered = df.repartitionByRange(num_files, *sort_keys).sortWithinPartitions(*sort_keys)
-    ordered.select(column).write.mode("overwrite").text(path)
+    spark = df.sparkSession
+    parts = new_folder(spark, "sorted-text")
+    if num_files > 1 or not tasks_can_open(parts):
+        ordered = df.repartitionByRange(num_files, *sort_keys).sortWithinPartitions(*sort_keys)
+        ordered.select(column).write.mode("overwrite").text(path)
+        return
+    folder = spark.createDataFrame([(parts,)], "folder string").coalesce(1)
+    try:
+        df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys).select(column).write.text(parts)
+        folder.mapInArrow(_joined_text, "text string").write.mode("overwrite").text(path)
+    finally:
+        files, made = hadoop_filesystem(spark, parts)
+        files.delete(made, True)
+
+
+def _joined_text(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of all part files in the named folder, in order, as rows of many whole lines."""
+    for batch in folders:
+        for folder in batch.column(0).to_pylist():
+            files, path = task_file_system(folder)
+            names = [entry.path for entry in files.get_file_info(fs.FileSelector(path)) if entry.base_name.startswith("part-")]
+            for name in sorted(names):
+                with files.open_input_stream(name) as source:
+                    yield from _whole_lines(source)
+
+
+def _whole_lines(source: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    """A file's text in blocks that end where a line does; the writer adds each block's last line break again."""
+    begun: list[bytes] = []
+    while data := source.read(_COPIED_AT_ONCE):
+        end = data.rfind(b"\n")
+        if end < 0:
+            begun.append(data)
+            continue
+        text = b"".join([*begun, data[:end]]).decode()
+        begun = [data[end + 1 :]]
+        yield pa.RecordBatch.from_arrays([pa.array([text])], ["text"])
 
 
 def append_csv(df: DataFrame, path: str, *, num_files: int = 1) -> None:

@@ -6,21 +6,27 @@ directly inside it.  Names starting with ``_`` or ``.`` are skipped at both
 levels, as Spark's file index skips them.
 
 File bodies are read by Spark's ``binaryFile`` source, in parallel and inside
-the JVM.  That source leaves out zero-byte files, so when they are wanted the
-folder listing (names and sizes only, the same metadata Spark's own file
-index gathers on the driver) supplies them with an empty body.
+the JVM.  That source leaves out zero-byte files, so when they are wanted
+tasks list the folders and supply them with an empty body.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopek.functions.text import decode_utf8, glob_to_regex
+from kopek.sources.task_files import task_file_system, tasks_can_open
+
+_LISTED_AT_ONCE = 10_000
+
 
 @dataclass(frozen=True)
 class FileEntry:
@@ -48,6 +54,19 @@ def qualified_folder(spark: SparkSession, folder: str) -> str:
     return hadoop_filesystem(spark, folder)[1].toString()
 
 
+def finished_folders(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers n, ascending, of the folders ``<name>=<n>`` in ``folder`` whose write has committed."""
+    fs, root = hadoop_filesystem(spark, folder)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        numbered = re.fullmatch(re.escape(name) + r"=(\d+)", status.getPath().getName())
+        if numbered and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append(int(numbered.group(1)))
+    return sorted(found)
+
+
 def select_files(spark: SparkSession, folder: str, mask: str = "*") -> list[FileEntry]:
     """List the files that ``mask`` selects in ``folder``.
 
@@ -80,6 +99,51 @@ def _entry(status) -> FileEntry:
     )
 
 
+def _empty_entries(folder: str, pattern: str, folders: bool) -> Iterator[tuple[str, int, bool]]:
+    """Zero-byte files directly inside ``folder``, and with ``folders`` its folders: location, mtime (ms), folder or not."""
+    files, path = task_file_system(folder)
+    for entry in files.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True)):
+        is_folder = entry.type == arrow_fs.FileType.Directory
+        wanted = folders if is_folder else entry.size == 0
+        if wanted and not _hidden(entry.base_name) and re.match(pattern, entry.base_name):
+            yield f"{folder.rstrip('/')}/{entry.base_name}", (entry.mtime_ns or 0) // 1_000_000, is_folder
+
+
+def _list_in_tasks(found: DataFrame, pattern: str, folders: bool) -> DataFrame:
+    """``found`` with each folder replaced by its entries, listed by the task that holds its row."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, modified_ms, is_folder in zip(*batch.to_pydict().values()):
+                rows = list(_empty_entries(name, pattern, folders)) if is_folder else [(name, modified_ms, False)]
+                for at in range(0, len(rows), _LISTED_AT_ONCE):
+                    columns = zip(*rows[at : at + _LISTED_AT_ONCE])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], batch.schema.names)
+
+    return found.mapInArrow(entries, found.schema)
+
+
+def empty_files(spark: SparkSession, folder: str, mask: str = "*") -> DataFrame:
+    """The zero-byte files that ``mask`` selects in ``folder``: ``filename``, ``modified_at``.
+
+    One task lists the folder itself, and many share the folders inside it.  Only
+    where pyarrow can't open such locations does the driver list them instead.
+    A missing folder has no files.
+    """
+    root = qualified_folder(spark, folder)
+    schema = "filename string, modified_ms long, is_folder boolean"
+    if tasks_can_open(root):
+        top = _list_in_tasks(spark.createDataFrame([(root, 0, True)], schema).coalesce(1), glob_to_regex(mask), True)
+        found = _list_in_tasks(top.repartition(spark.sparkContext.defaultParallelism), "", False)
+    else:
+        try:
+            listed = select_files(spark, folder, mask)
+        except FileNotFoundError:
+            listed = []
+        found = spark.createDataFrame([(e.filename, e.modified_ms, False) for e in listed if e.length == 0], schema)
+    return found.select("filename", F.timestamp_millis("modified_ms").alias("modified_at"))
+
+
 def selection_regex(root: str, mask: str) -> str:
     """Regex over full file locations equivalent to :func:`select_files`."""
     segment = glob_to_regex(mask)[1:-1]
@@ -97,10 +161,8 @@ def read_whole_files(
     """One row per selected file: ``filename``, ``body``, ``length``, ``modified_at``.
 
     ``filename`` is the full location with its scheme, unescaped.  Zero-byte
-    files give a row with an empty body when ``keep_empty`` is true; only
-    then is the folder listed on the driver, since Spark's file index skips
-    such files.  Without them the check that the mask selects something
-    reads at most one row.
+    files give a row with an empty body when ``keep_empty`` is true.  The
+    check that the mask selects something reads at most one row.
     """
     root = qualified_folder(spark, folder)
     try:
@@ -117,20 +179,18 @@ def read_whole_files(
         F.col("length"),
         F.col("modificationTime").alias("modified_at"),
     )
-    if not keep_empty:
-        if data.isEmpty():
-            raise FileNotFoundError(f"mask {mask!r} selects no non-empty file in {folder}")
-        return data
-    empty = [(e.filename, e.modified_ms) for e in select_files(spark, folder, mask) if e.length == 0]
-    if not empty:
-        return data
-    empties = spark.createDataFrame(empty, "filename string, modified_ms long").select(
-        "filename",
-        F.lit(b"").cast("binary").alias("body"),
-        F.lit(0).cast("long").alias("length"),
-        F.timestamp_millis("modified_ms").alias("modified_at"),
-    )
-    return data.unionByName(empties)
+    if keep_empty:
+        empties = empty_files(spark, folder, mask).select(
+            "filename",
+            F.lit(b"").cast("binary").alias("body"),
+            F.lit(0).cast("long").alias("length"),
+            "modified_at",
+        )
+        data = data.unionByName(empties)
+    if data.isEmpty():
+        kind = "file" if keep_empty else "non-empty file"
+        raise FileNotFoundError(f"mask {mask!r} selects no {kind} in {folder}")
+    return data
 
 
 def decode_whole_files(files: DataFrame) -> DataFrame:

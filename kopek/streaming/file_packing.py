@@ -4,8 +4,8 @@ The binary file source streams new files (oldest first, tracked in its
 checkpoint).  Each batch keeps the files the glob mask selects, decodes them
 and writes them to ``<table>/batch_id=<n>``; a replayed batch rewrites its
 own folder, so no file is packed twice.  Zero-byte files never reach a file
-source, so every batch also lists the selected zero-byte files and packs
-those not yet in the table.
+source, so every batch also has tasks list the selected zero-byte files and
+packs those not yet in the table.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kopek.functions.text import decode_utf8
-from kopek.sources.files import hadoop_filesystem, qualified_folder, select_files, selection_regex
+from kopek.sources.files import empty_files, qualified_folder, selection_regex
+from kopek.streaming.changelog import compact, publish_batch, published_rows
 
+_PACKED_SCHEMA = "filename string, content string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -28,36 +30,13 @@ def _pack_batch(spark: SparkSession, folder: str, mask: str, table: str):
         rows = batch.where(F.col("path").rlike(pattern)).select(
             F.col("path").alias("filename"), decode_utf8(F.col("content")).alias("content")
         )
-        empty = [e.filename for e in _selected_so_far(spark, folder, mask) if e.length == 0]
-        if empty:
-            done = _packed_before(spark, table, batch_id)
-            fresh = spark.createDataFrame([(f,) for f in empty], "filename string").select(
-                "filename", F.lit("").alias("content")
-            )
-            if done is not None:
-                fresh = fresh.join(done, "filename", "left_anti")
-            rows = rows.unionByName(fresh)
-        rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+        packed = published_rows(spark, table, _PACKED_SCHEMA).where(F.col("batch_id") < batch_id)
+        empty = empty_files(spark, folder, mask).select("filename", F.lit("").alias("content"))
+        publish_batch(rows.unionByName(empty.join(packed, "filename", "left_anti")), batch_id, table)
 
     return pack
 
 
-def _selected_so_far(spark: SparkSession, folder: str, mask: str):
-    """Files the mask selects now; none yet is normal while files are arriving."""
-    try:
-        return select_files(spark, folder, mask)
-    except FileNotFoundError:
-        return []
-
-
-def _packed_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """Files packed by earlier batches, or None before the first batch is written."""
-    fs, root = hadoop_filesystem(spark, table)
-    if not fs.exists(root) or not fs.listStatus(root):
-        return None
-    return spark.read.parquet(table).where(F.col("batch_id") < batch_id).select("filename")
-
-
 def start_file_packing_stream(
     spark: SparkSession,
     folder: str,
@@ -94,7 +73,9 @@ def start_file_packing_stream(
 
 def packed_table(spark: SparkSession, table: str) -> DataFrame:
     """``filename, content`` of everything packed so far (empty before the first batch)."""
-    fs, root = hadoop_filesystem(spark, table)
-    if not fs.exists(root) or not fs.listStatus(root):
-        return spark.createDataFrame([], "filename string, content string")
-    return spark.read.parquet(table).select("filename", "content")
+    return published_rows(spark, table, _PACKED_SCHEMA).select("filename", "content")
+
+
+def compact_packed_table(spark: SparkSession, table: str) -> int | None:
+    """Write the files of all packed batches but the newest together, as :func:`kopek.streaming.changelog.compact` does."""
+    return compact(spark, table, _PACKED_SCHEMA)

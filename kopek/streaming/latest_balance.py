@@ -17,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kopek.functions.money import to_money
 from kopek.operators.latest import latest_value_order
-from kopek.streaming.changelog import current_rows, publish_batch
+from kopek.streaming.changelog import compact, current_rows, publish_batch
 
 BALANCE_SCHEMA = (
     "account_id bigint, on_date date, balance_out_rub decimal(28,3), loaded_at timestamp"
 )
+_PUBLISHED_SCHEMA = "id bigint, balance_out_rub decimal(28,3)"
 
 
 def latest_balance_updates(balances: DataFrame) -> DataFrame:
@@ -73,5 +74,10 @@ def start_latest_balance_stream(
 
 def current_balances(spark: SparkSession, table: str) -> DataFrame:
     """``id, act_balance``: the published current balance, rounded to kopecks."""
-    rows = current_rows(spark, table, ["id"], ["balance_out_rub"], "id bigint, balance_out_rub decimal(28,3)")
+    rows = current_rows(spark, table, ["id"], ["balance_out_rub"], _PUBLISHED_SCHEMA)
     return rows.select("id", to_money("balance_out_rub").alias("act_balance"))
+
+
+def compact_balances(spark: SparkSession, table: str) -> int | None:
+    """Merge the published batches but the newest, as :func:`kopek.streaming.changelog.compact` does."""
+    return compact(spark, table, _PUBLISHED_SCHEMA, ["id"])

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kopek.plans.tags import html_lines, tag_counts, tag_counts_markup, tag_filter, tag_tokens
 from kopek.sources.files import qualified_folder
-from kopek.streaming.changelog import current_rows, publish_batch
+from kopek.streaming.changelog import compact, current_rows, publish_batch
 
+_PUBLISHED_SCHEMA = "Tag string, Count bigint"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -67,4 +68,9 @@ def start_tag_counts_stream(
 
 def current_tag_counts(spark: SparkSession, table: str) -> DataFrame:
     """``Tag, Count`` as last published."""
-    return current_rows(spark, table, ["Tag"], ["Count"], "Tag string, Count bigint")
+    return current_rows(spark, table, ["Tag"], ["Count"], _PUBLISHED_SCHEMA)
+
+
+def compact_tag_counts(spark: SparkSession, table: str) -> int | None:
+    """Merge the published batches but the newest, as :func:`kopek.streaming.changelog.compact` does."""
+    return compact(spark, table, _PUBLISHED_SCHEMA, ["Tag"])

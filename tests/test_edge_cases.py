@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kopek import sinks
 from kopek.jobs.balance_report import BankDatabase, run_balance_report
 from kopek.jobs.file_packing import run_file_packing
 from kopek.jobs.tag_frequency import run_tag_frequency
@@ -20,6 +21,7 @@ from kopek.plans.report_text import (
     render_records_by_partition,
     render_records_udf,
 )
+from kopek.sources import files
 from kopek.sources.delimited import parse_contract_lines
 from kopek.sources.files import read_whole_files, decode_whole_files
 
@@ -344,3 +346,35 @@ def test_mask_with_only_empty_files(spark, drop):
     assert [(r.length, bytes(r.body)) for r in rows] == [(0, b"")]
     with pytest.raises(FileNotFoundError):
         read_whole_files(spark, drop, "empty.*", keep_empty=False)
+
+
+def test_one_sorted_file_is_joined_from_parallel_runs(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "_COPIED_AT_ONCE", 100)  # shorter than the longest line
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = [(i * 7919 % 1000, "é\n" * (i % 3) + "x" * (i % 300)) for i in range(1000)]
+        df = spark.createDataFrame(rows, "k int, result string")
+        out = os.path.join(scratch_dir, "report")
+        for written in (rows, []):  # the second run replaces the first
+            sinks.write_sorted_text(df.limit(len(written)), out, [F.col("k")])
+            (part,) = glob.glob(os.path.join(out, "part-*"))
+            with open(part, encoding="utf-8", newline="") as fh:
+                assert fh.read() == "".join(text + "\n" for _, text in sorted(written))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_empty_files_are_listed_by_tasks(spark, drop, monkeypatch):
+    _write(os.path.join(drop, "sub.txt", "e é%.log"), b"")
+    _write(os.path.join(drop, "sub.txt", "_hidden.log"), b"")
+    _write(os.path.join(drop, "deep", "unselected"), b"")
+
+    def empty():
+        return {(r.filename, r.modified_at) for r in files.empty_files(spark, drop, "*.txt").collect()}
+
+    in_tasks = empty()
+    assert {name.rsplit("in=dir/", 1)[1] for name, _ in in_tasks} == {"empty.txt", "sub.txt/e é%.log"}
+    # Where tasks can't open the location, the driver's listing finds the same.
+    monkeypatch.setattr(files, "tasks_can_open", lambda _: False)
+    assert empty() == in_tasks
+    assert files.empty_files(spark, drop + "-missing").count() == 0
