@@ -39,6 +39,7 @@ from kopek.sources.tables import read_table
 
 #: Default reporting date of the as-of report.
 DEFAULT_AS_OF = dt.date(2023, 12, 31)
+_SPREAD = 64
 
 REPORT_COLUMNS = ["name", "CN", "account_number", "ledger", "id", "act_balance", "sum_balance"]
 
@@ -170,9 +171,34 @@ def contract_counts(t: BankTables) -> DataFrame:
     return contract_names(t).groupBy("name").agg(F.count(F.lit(1)).alias("contracts"))
 
 
-def _accounts_with_balance(t: BankTables, balances: DataFrame | None) -> DataFrame:
+def _counted_accounts(t: BankTables, balances: DataFrame | None = None) -> DataFrame:
+    """Customer accounts with ``act_balance`` and ``contracts``, the contract rows of their owner's name (NULL: none)."""
     latest = latest_balance(t) if balances is None else balances
-    return customer_accounts(t).join(latest.select("id", "act_balance"), "id", "left")
+    accounts = customer_accounts(t).join(latest.select("id", "act_balance"), "id", "left")
+    return accounts.join(contract_counts(t), "name", "left")
+
+
+def _fanned_out(accounts: DataFrame, contracts: DataFrame) -> DataFrame:
+    """``accounts`` once per row of ``contracts`` with their name, or once with NULLs if ``contracts`` is NULL.
+
+    This is one inner join, so adaptive execution can split a name with many
+    accounts or contracts over tasks.  Accounts without a contract meet
+    ``_SPREAD`` empty rows made for them, instead of being read a second time.
+    """
+    alone = F.col("contracts").isNull()
+    accounts = accounts.select(
+        *[c for c in accounts.columns if c != "contracts"],
+        F.when(alone, F.lit("")).otherwise(F.col("name")).alias("_name"),
+        F.when(alone, F.pmod(F.hash("id"), F.lit(_SPREAD))).otherwise(-1).alias("_spread"),
+    )
+    payload = [c for c in contracts.columns if c != "name"]
+    empty = contracts.sparkSession.range(_SPREAD).select(
+        F.lit("").alias("_name"),
+        F.col("id").cast("int").alias("_spread"),
+        *[F.lit(None).cast(contracts.schema[c].dataType).alias(c) for c in payload],
+    )
+    rows = contracts.select(F.col("name").alias("_name"), F.lit(-1).alias("_spread"), *payload)
+    return accounts.join(rows.unionByName(empty), ["_name", "_spread"]).drop("_name", "_spread")
 
 
 def fanned_out_rows(
@@ -180,25 +206,15 @@ def fanned_out_rows(
 ) -> DataFrame:
     """Contract-fanned customer accounts with their ``act_balance``.
 
-    ``totals`` (``ledger``, ``sum_balance``) adds each ledger's total, also before
-    the fan-out, so the many rows of a busy ledger are never shuffled by it.
-
-    The balance is attached to each account before the fan-out, so only one
-    row per account is shuffled by account id.  The fan-out is an inner
-    join on the name plus the accounts whose name has no contract, which
-    keeps a name holding many contracts splittable over tasks; the
-    no-contract accounts are found from the per-name contract counts that
-    the ledger totals use as well.
+    ``totals`` (``ledger``, ``sum_balance``) adds each ledger's total.  Balance and
+    total are attached to each account before the fan-out, so the many rows of a
+    busy name or ledger are never shuffled by account or ledger.
     """
-    accounts = _accounts_with_balance(t, balances)
+    accounts = _counted_accounts(t, balances)
     if totals is not None:
         totals = totals.select(F.col("ledger").alias("_ledger"), "sum_balance")
         accounts = accounts.join(totals, F.col("ledger").eqNullSafe(F.col("_ledger"))).drop("_ledger")
-    matched = accounts.join(contract_names(t), "name", "inner")
-    alone = accounts.join(contract_counts(t), "name", "left_anti").withColumn(
-        "CN", F.lit(None).cast("string")
-    )
-    return matched.unionByName(alone.select(*matched.columns))
+    return _fanned_out(accounts, contract_names(t))
 
 
 def fanned_out_ledger_totals(t: BankTables, balances: DataFrame | None = None) -> DataFrame:
@@ -210,7 +226,7 @@ def fanned_out_ledger_totals(t: BankTables, balances: DataFrame | None = None) -
     never from the fanned-out rows themselves.  NULL balances are skipped
     and a ledger without any balance totals NULL.
     """
-    weighted = _accounts_with_balance(t, balances).join(contract_counts(t), "name", "left")
+    weighted = _counted_accounts(t, balances)
     weight = F.greatest(F.coalesce(F.col("contracts"), F.lit(0)), F.lit(1)).cast("decimal(10,0)")
     return group_totals(weighted, ["ledger"], F.col("act_balance") * weight, "sum_balance").select(
         "ledger", F.col("sum_balance").cast(TOTAL).alias("sum_balance")
@@ -286,13 +302,9 @@ def report_totals_by_branch(t: BankTables) -> DataFrame:
     with; rows without a contract form the NULL branch.  Columns: branch,
     report_rows, total (sum of act_balance, NULLs skipped, NULL when none).
     """
-    accounts = _accounts_with_balance(t, None).where(F.col("ledger").isNotNull())
+    accounts = _counted_accounts(t).where(F.col("ledger").isNotNull())
     branches = t.contracts.where(F.col("name").isNotNull()).select("name", "branch")
-    matched = accounts.join(branches, "name", "inner")
-    alone = accounts.join(contract_counts(t), "name", "left_anti").withColumn(
-        "branch", F.lit(None).cast("string")
-    )
-    rows = matched.unionByName(alone.select(*matched.columns))
+    rows = _fanned_out(accounts, branches)
     return rows.groupBy("branch").agg(
         F.count(F.lit(1)).alias("report_rows"), F.sum("act_balance").cast(TOTAL).alias("total")
     )

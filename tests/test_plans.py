@@ -6,6 +6,8 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from kopek.plans import bank, bank_history, tags
 from tests.conftest import table_root
 
@@ -59,11 +61,20 @@ def test_month_end_history_has_no_cartesian_product(spark):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_hot_name_is_split_across_tasks(spark):
+def test_report_reads_its_inputs_at_most_twice(spark):
+    report = bank.balance_report_at(spark, table_root("sf0.01"))
+    next(report.toLocalIterator())
+    executed = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    for table, times in {"bank_customers": 2, "bank_accounts": 2, "contract_lines": 2, "balance_history": 1}.items():
+        assert 1 <= len(re.findall(f"FileScan parquet.*{table}", executed)) <= times
+
+
+@pytest.mark.parametrize("fan_out", ["contracts_by_name", "fanned_out_rows"])
+def test_hot_name_is_split_across_tasks(spark, fan_out):
     """A name holding most contracts is split by adaptive execution."""
     from pyspark.sql import functions as F
 
-    from kopek.plans.bank import BankTables, contracts_by_name
+    from kopek.plans.bank import BankTables
 
     # Made-up bank: one organisation name carries almost all contract rows.
     customers = spark.range(0, 2000).select(
@@ -78,7 +89,11 @@ def test_hot_name_is_split_across_tasks(spark):
         F.when(F.col("id") % 50 == 0, F.format_string("P%d;;;;;C%d", F.col("id") % 2000, "id"))
         .otherwise(F.format_string("Org;;;;;C%d", "id")).alias("line"),
     )
-    t = BankTables(customers=customers, accounts=accounts, balances=None, contract_lines=lines)
+    balances = spark.range(0, 4000).select(
+        F.col("id").alias("account_id"), F.lit("2021-01-01").cast("date").alias("on_date"),
+        F.lit(1).cast("decimal(28,3)").alias("balance_out_rub"),
+    )
+    t = BankTables(customers=customers, accounts=accounts, balances=balances, contract_lines=lines)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -92,7 +107,7 @@ def test_hot_name_is_split_across_tasks(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        df = contracts_by_name(t)
+        df = getattr(bank, fan_out)(t)
         rows = df.count()
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
