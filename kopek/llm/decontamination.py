@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kopek.llm.id_maps import split_by_ids
 from kopek.llm.spans import match_spans
 from kopek.operators.storage import checkpointed
 from kopek.sources.tables import read_table
@@ -137,9 +138,9 @@ def contamination(
     found = checkpointed(found.groupBy("doc").agg(F.max("n_words").alias("n_words"), F.collect_set(pair).alias("pairs")))
 
     suspects = found.where(F.size("pairs") > 0).select(F.col("doc").alias("suspect"), "pairs")
-    n_pairs = suspects.agg(F.sum(F.size("pairs"))).first()[0] or 0
+    near, _ = split_by_ids(texts, "doc", suspects.select("suspect"))
     pairs = (
-        texts.join(_if_small(suspects, n_pairs), F.col("doc").eqNullSafe(F.col("suspect")))
+        near.join(suspects, F.col("doc").eqNullSafe(F.col("suspect")))
         .select("doc", "words", F.explode("pairs").alias("pair"))
         .select("doc", "words", "pair.*")
         .join(items.select("item", "item_id", F.col("words").alias("item_words")), "item")
@@ -197,8 +198,9 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     ``options`` go to :func:`contamination`.  Rows without an id stay.
     """
-    hit = contamination(docs, benchmark, id_col=id_col, **options).where("n_hit > 0").select(id_col)
-    return docs.join(_if_small(hit, hit.count()), id_col, "left_anti").select(docs.columns)
+    hit = checkpointed(contamination(docs, benchmark, id_col=id_col, **options).where("n_hit > 0").select(id_col))
+    suspects, clean = split_by_ids(docs, id_col, hit)
+    return clean.union(suspects.join(hit, id_col, "left_anti").select(docs.columns))
 
 
 def contaminated_documents_at(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from pyspark.sql import functions as F
 from kopek.llm.encoding import text_encoder
 from kopek.operators.storage import new_folder
 from kopek.sources.tables import read_table
+from kopek.sources.task_files import task_file_system
 
 MASK = 0xA282EAD8
 INDEX_SCHEMA = (
@@ -62,13 +62,6 @@ def unframe(data: bytes) -> bytes:
     return payload
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    if ":" not in folder.split("/")[0]:
-        return fs.LocalFileSystem(), folder
-    scheme, path = folder.split(":", 1)
-    return fs.FileSystem.from_uri(f"{scheme}://{path}" if not path.startswith("//") else folder)
-
-
 def _record_file(path: str, file_no: int) -> str:
     return f"{path}/records/part-{file_no:06d}.tokens"
 
@@ -101,7 +94,7 @@ def write_token_records(
         kind = "<u2" if encoder.vocabulary_size <= 1 << 16 and end_id < 1 << 16 else "<u4"
         width = np.dtype(kind).itemsize
         file_no = TaskContext.get().partitionId()
-        files, path = _file_system(folder)
+        files, path = task_file_system(folder)
         files.create_dir(f"{path}/records", recursive=True)
         unfinished = f"{path}/records/.{uuid.uuid4().hex}"
         position = first_token = 0
@@ -142,7 +135,7 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _file_system(folder)
+        files, path = task_file_system(folder)
         opened, source = None, None
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
