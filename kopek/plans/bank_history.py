@@ -16,6 +16,7 @@ from kopek.functions.money import TOTAL, to_money
 from kopek.functions.text import utc_date
 from kopek.operators.latest import latest_dated_order, top_per_key
 from kopek.plans.bank import DEFAULT_AS_OF, BankTables, latest_balance, latest_balance_as_of
+from kopek.sinks import write_parquet
 
 #: Month ends covered by the monthly ledger history.
 FIRST_MONTH = dt.date(2019, 1, 1)
@@ -222,6 +223,44 @@ def ledger_balance_drift(t: BankTables) -> DataFrame:
     )
 
 
+def balance_versions(balances: DataFrame) -> DataFrame:
+    """Every balance as it was known over time, so that past reports can be made again.
+
+    One row per account, date and longest span of time in which the known balance
+    stayed the same: the largest of those loaded so far for that date, rounded to
+    kopecks.  It was known from ``known_from`` until just before ``known_to`` (null:
+    still).  Rows without a date are left out.  See :func:`balances_known_at`.
+    """
+    # One row per load before any window, so repeated rows cost nothing there.
+    loads = (
+        balances.where("on_date IS NOT NULL")
+        .groupBy("account_id", "on_date", "loaded_at")
+        .agg(F.max("balance_out_rub").alias("largest"))
+    )
+    by_load = Window.partitionBy("account_id", "on_date").orderBy("loaded_at")
+    so_far = F.max("largest").over(by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    known = loads.withColumn("balance", to_money(so_far))
+    changed = (F.row_number().over(by_load) == 1) | ~F.lag("balance").over(by_load).eqNullSafe(F.col("balance"))
+    return known.withColumn("changed", changed).where("changed").select(
+        F.col("account_id").alias("id"),
+        "on_date",
+        "balance",
+        F.col("loaded_at").alias("known_from"),
+        F.lead("loaded_at").over(by_load).alias("known_to"),
+    )
+
+
+def balances_known_at(versions: DataFrame, moment: dt.datetime) -> DataFrame:
+    """``id``, ``on_date`` and ``balance`` of the rows of :func:`balance_versions` that were known at ``moment``."""
+    known = (F.col("known_from") <= F.lit(moment)) & (F.col("known_to").isNull() | (F.col("known_to") > F.lit(moment)))
+    return versions.where(known).select("id", "on_date", "balance")
+
+
+def write_balance_versions(balances: DataFrame, path: str, *, num_files: int | None = None) -> None:
+    """Write the versions as a Parquet table, replacing what ``path`` held; by default each task writes a file."""
+    write_parquet(balance_versions(balances), path, num_files=num_files)
+
+
 def approx_balance_quantiles(t: BankTables, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of current balances per ledger.
 

@@ -6,7 +6,7 @@ fields of :mod:`kopek.sources.delimited` and the day in ``exported_on``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kopek.functions.parsing import CONTRACT_COLUMNS
@@ -29,6 +29,18 @@ def contract_states(exports: DataFrame) -> DataFrame:
     return top_per_key(rows, ["CN", "exported_on"], [F.col("file_name"), F.col("line_no")], STATE)
 
 
+def _export_days(exports: DataFrame) -> DataFrame:
+    """``exported_on``, its number ``_export`` from 1 and the ``_next`` day with an export.
+
+    One short row per day with an export: a century of them is under a megabyte.
+    """
+    by_day = Window.orderBy("exported_on")
+    days = exports.where("exported_on IS NOT NULL").select("exported_on").distinct()
+    return days.select(
+        "exported_on", F.row_number().over(by_day).alias("_export"), F.lead("exported_on").over(by_day).alias("_next")
+    )
+
+
 def contract_history(exports: DataFrame) -> DataFrame:
     """Every state of a contract and how long it held, one row per period.
 
@@ -38,13 +50,8 @@ def contract_history(exports: DataFrame) -> DataFrame:
     newest export belongs to it.  A contract that comes back gets a new period, also in its old
     state, so the periods of a contract never overlap.
     """
-    by_day = Window.orderBy("exported_on")
-    days = exports.where("exported_on IS NOT NULL").select("exported_on").distinct()
-    days = days.select(
-        "exported_on", F.row_number().over(by_day).alias("_export"), F.lead("exported_on").over(by_day).alias("_next")
-    )
-    # One short row per day with an export: a century of them is under a megabyte.
-    states = contract_states(exports).join(F.broadcast(days), "exported_on").withColumn("_state", F.struct(*STATE))
+    days = F.broadcast(_export_days(exports))
+    states = contract_states(exports).join(days, "exported_on").withColumn("_state", F.struct(*STATE))
 
     by_export = Window.partitionBy("CN").orderBy("_export")
     goes_on = (F.lag("_export").over(by_export) == F.col("_export") - 1) & F.lag("_state").over(by_export).eqNullSafe(
@@ -63,6 +70,58 @@ def write_contract_history(exports: DataFrame, path: str, *, num_files: int = 1)
     write_parquet(contract_history(exports), path, num_files=num_files)
 
 
+def contract_flow(exports: DataFrame) -> DataFrame:
+    """How the open contracts of each branch changed from one export to the next.
+
+    A branch holds a contract if the export names the branch and no closing date
+    up to its day.  One row per export but the oldest, and branch that holds a
+    contract then or did in the export before: ``opening``, the contracts held before;
+    ``added`` from no branch; ``moved_in`` from another branch; ``moved_out`` to
+    another branch; ``gone``, held by no branch any more; and ``closing``, those held now.
+    Contracts without a branch count as those of a null branch.
+    """
+    by_export = Window.partitionBy("CN").orderBy("_export")
+    place = F.struct("_export", "branch")
+    held = (
+        contract_states(exports)
+        .where("close_date IS NULL OR close_date > exported_on")
+        .join(F.broadcast(_export_days(exports)), "exported_on")
+        .withColumn("_before", F.lag(place).over(by_export))
+        .withColumn("_after", F.lead(place).over(by_export))
+    )
+
+    def side(day: Column, is_before: bool, other: str, distance: int) -> Column:
+        """The contract as its branch sees it on ``day``, with what is known of the export on the other side."""
+        return F.struct(
+            day.alias("exported_on"),
+            "branch",
+            F.lit(is_before).alias("before"),
+            F.coalesce(F.col(f"{other}._export") == F.col("_export") + distance, F.lit(False)).alias("in_both"),
+            F.col(f"{other}.branch").eqNullSafe(F.col("branch")).alias("same"),
+        )
+
+    now = side(F.when(F.col("_export") > 1, F.col("exported_on")), False, "_before", -1)
+    then = side(F.col("_next"), True, "_after", 1)
+    return (
+        held.select(F.inline(F.array(now, then)))
+        .where("exported_on IS NOT NULL")
+        .groupBy("exported_on", "branch")
+        .agg(
+            F.expr("count_if(before)").alias("opening"),
+            F.expr("count_if(NOT before AND NOT in_both)").alias("added"),
+            F.expr("count_if(NOT before AND in_both AND NOT same)").alias("moved_in"),
+            F.expr("count_if(before AND in_both AND NOT same)").alias("moved_out"),
+            F.expr("count_if(before AND NOT in_both)").alias("gone"),
+            F.expr("count_if(NOT before)").alias("closing"),
+        )
+    )
+
+
+def write_contract_flow(exports: DataFrame, path: str, *, num_files: int = 1) -> None:
+    """Write the flow sheet as a Parquet table, replacing what ``path`` held."""
+    write_parquet(contract_flow(exports), path, num_files=num_files)
+
+
 def contract_holders(exports: DataFrame) -> DataFrame:
     """Which contracts belong to the same person: ``CN``, ``holder`` and ``contracts``.
 

@@ -23,14 +23,13 @@ LAST_DAY = dt.date(2023, 12, 31)
 SUM = "decimal(38,2)"
 
 
-def end_of_day_balances(balances: DataFrame, last_day: dt.date) -> DataFrame:
-    """``account_id, on_date, balance`` per account and dated day up to ``last_day``.
+def end_of_day_balances(balances: DataFrame, last_day: dt.date | None = None) -> DataFrame:
+    """``account_id, on_date, balance`` per account and dated day, up to ``last_day`` if given.
 
     Undated rows, missing balances and balances too large for money are left out.
     """
-    dated = balances.where(F.col("on_date") <= F.lit(last_day)).select(
-        "account_id", "on_date", to_money("balance_out_rub").alias("balance")
-    )
+    wanted = F.col("on_date") <= F.lit(last_day) if last_day else F.col("on_date").isNotNull()
+    dated = balances.where(wanted).select("account_id", "on_date", to_money("balance_out_rub").alias("balance"))
     return dated.where("balance IS NOT NULL").groupBy("account_id", "on_date").agg(F.max("balance").alias("balance"))
 
 
@@ -127,5 +126,88 @@ def write_ledger_turnover(accounts: DataFrame, balances: DataFrame, path: str, *
     write_parquet(ledger_turnover(accounts, balances), path, num_files=num_files)
 
 
+def ledger_stable_funds(
+    accounts: DataFrame, balances: DataFrame, first_year: int = FIRST_MONTH.year, last_year: int = LAST_MONTH.year
+) -> DataFrame:
+    """The lowest and highest total of each ledger in each year, and the first day with each.
+
+    A ledger's total on a day is the sum of its accounts' balances, carried over
+    from their last dated days.  The lowest one tells how much money stayed
+    in the bank all year.  Totals only change on dated days, so each is
+    looked at once for every year that it lasts into, not once a day.
+    """
+    before = F.lag("balance").over(Window.partitionBy("account_id").orderBy("on_date"))
+    change = F.col("balance") - F.coalesce(before, F.lit(0).cast(MONEY))
+    changes = end_of_day_balances(balances, dt.date(last_year, 12, 31)).withColumn("change", change)
+    ledgers = accounts.where("ledger_account IS NOT NULL").select(
+        F.col("id").alias("account_id"), F.col("ledger_account").alias("ledger")
+    )
+    daily = changes.join(ledgers, "account_id").groupBy("ledger", "on_date").agg(F.sum("change").cast(SUM).alias("change"))
+
+    by_day = Window.partitionBy("ledger").orderBy("on_date")
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.year(F.date_sub(F.lead("on_date").over(by_day), 1)), F.lit(last_year))
+    totals = daily.select(
+        "ledger",
+        "on_date",
+        F.sum("change").over(running).cast(SUM).alias("total"),
+        F.greatest(F.year("on_date"), F.lit(first_year)).alias("since"),
+        until.alias("until"),
+    ).where("since <= until")
+    yearly = totals.withColumn("year", F.explode(F.sequence("since", "until"))).select(
+        "year", "ledger", "total", F.greatest("on_date", F.make_date("year", F.lit(1), F.lit(1))).alias("day")
+    )
+    lowest = F.min(F.struct("total", "day"))
+    highest = F.min(F.struct((-F.col("total")).alias("minus_total"), "day"))
+    return yearly.groupBy("year", "ledger").agg(lowest.alias("low"), highest.alias("high")).select(
+        "year",
+        "ledger",
+        F.col("low.total").alias("lowest"),
+        F.col("low.day").alias("lowest_on"),
+        (-F.col("high.minus_total")).cast(SUM).alias("highest"),
+        F.col("high.day").alias("highest_on"),
+    )
+
+
+def overdraft_spells(balances: DataFrame) -> DataFrame:
+    """Every unbroken spell that an account spent below zero.
+
+    A spell starts on its first dated day below zero and ends on the next dated
+    day that is not (``ended_on`` and ``days`` are null while it goes on).
+    ``lowest`` is its lowest balance and ``lowest_on`` the first day with it.
+    """
+    by_day = Window.partitionBy("account_id").orderBy("on_date")
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = end_of_day_balances(balances).select(
+        "account_id",
+        "on_date",
+        "balance",
+        F.lead("on_date").over(by_day).alias("next_day"),
+        # The days of a spell have the same number of other days before them.
+        F.count_if(F.col("balance") >= 0).over(running).alias("others"),
+    )
+    spells = days.where("balance < 0").groupBy("account_id", "others").agg(
+        F.min("on_date").alias("first_day"),
+        F.max(F.struct("on_date", "next_day")).alias("last"),
+        F.min(F.struct("balance", "on_date")).alias("low"),
+    )
+    return spells.select(
+        F.col("account_id").alias("id"),
+        "first_day",
+        F.col("last.next_day").alias("ended_on"),
+        F.datediff("last.next_day", "first_day").alias("days"),
+        F.col("low.balance").alias("lowest"),
+        F.col("low.on_date").alias("lowest_on"),
+    )
+
+
 def average_daily_balance_at(spark: SparkSession, root: str) -> DataFrame:
     return average_daily_balance(read_table(spark, root, "balance_history"))
+
+
+def ledger_stable_funds_at(spark: SparkSession, root: str) -> DataFrame:
+    return ledger_stable_funds(read_table(spark, root, "bank_accounts"), read_table(spark, root, "balance_history"))
+
+
+def overdraft_spells_at(spark: SparkSession, root: str) -> DataFrame:
+    return overdraft_spells(read_table(spark, root, "balance_history"))

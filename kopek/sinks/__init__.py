@@ -98,14 +98,15 @@ def preview(df: DataFrame, rows: int = 20, *, show: bool = True) -> DataFrame:
 
 
 def write_parquet(
-    df: DataFrame, path: str, *, num_files: int = 1, codec: str = "snappy", order: Sequence[str] = ()
+    df: DataFrame, path: str, *, num_files: int | None = 1, codec: str = "snappy", order: Sequence[str] = ()
 ) -> None:
     """Write Parquet compressed with ``codec``, replacing ``path``.
 
-    With ``order`` the files follow each other in the order of these columns.
+    ``num_files=None`` lets every task write its own rows, which suits large tables.  With ``order`` the files follow each other in the order of these columns.
     """
     if order:
-        parts = df.repartitionByRange(num_files, *order).sortWithinPartitions(*order)
+        ranges = [num_files] if num_files else []
+        parts = df.repartitionByRange(*ranges, *order).sortWithinPartitions(*order)
     else:
-        parts = df.repartition(num_files)
+        parts = df.repartition(num_files) if num_files else df
     parts.write.mode("overwrite").option("compression", codec).parquet(path)

@@ -55,6 +55,34 @@ def test_a_contract_that_returns_gets_a_new_period(spark):
     }
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_contract_flow(spark, tables, scratch_dir):
+    root = table_root(tables)
+    exports = read_table(spark, root, "contract_exports")
+    for _ in range(2):  # the second run replaces the first
+        contract_register.write_contract_flow(exports, scratch_dir + "/flow")
+    flow = spark.read.parquet(scratch_dir + "/flow")
+    assert assert_same_rows(flow, root, check_sql("contract_flow"))
+    rows = flow.collect()
+    assert all(r.opening + r.added + r.moved_in - r.moved_out - r.gone == r.closing for r in rows)
+
+
+def test_flow_of_closed_moved_and_missing_contracts(spark):
+    """Contracts move from a branch to none, close on the day of an export, and are missing once."""
+    rows = [(0, "moves", "A", ""), (1, "moves", "", ""), (2, "moves", "", "")]
+    rows += [(0, "closes", "A", ""), (1, "closes", "A", "01.02.2024"), (2, "closes", "A", "01.02.2024")]
+    rows += [(0, "skips", "B", "02.03.2024"), (2, "skips", "B", "02.03.2024")]
+    lines = [("f", DAYS[day], no, f"x;;;;{branch};{cn};;{closed};;") for no, (day, cn, branch, closed) in enumerate(rows)]
+    flow = contract_register.contract_flow(spark.createDataFrame(lines, EXPORT).repartition(3))
+    assert {(DAYS.index(row.exported_on), *row[1:]) for row in flow.collect()} == {
+        (1, "A", 2, 0, 0, 1, 1, 0),
+        (1, None, 0, 0, 1, 0, 0, 1),
+        (1, "B", 1, 0, 0, 0, 1, 0),
+        (2, None, 1, 0, 0, 0, 0, 1),
+        (2, "B", 0, 1, 0, 0, 0, 1),
+    }
+
+
 def plain_holders(rows) -> set[tuple]:
     """Groups by merging sets, one row at a time."""
     group = {row.CN: {row.CN} for row in rows}
