@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kopek.jobs._args import require
 from kopek.jobs.file_packing import read_packed
+from kopek.operators.spread import spread
 from kopek.sinks import preview, write_parquet
 
 # Letters and combining marks of any script.
@@ -22,9 +23,10 @@ def word_index(packed: DataFrame) -> DataFrame:
 
     A word is a longest run of letters and combining marks in lower case; any
     other character separates words.  Nothing else is changed, so ``е`` and ``ё``
-    differ, and so do composed and decomposed letters.
+    differ, and so do composed and decomposed letters.  The files are dealt over
+    many tasks first, since a packed table may be a single file.
     """
-    words = packed.select("filename", F.explode(F.regexp_extract_all("content", F.lit(WORD), F.lit(0))).alias("word"))
+    words = spread(packed, "filename").select("filename", F.explode(F.regexp_extract_all("content", F.lit(WORD), F.lit(0))).alias("word"))
     return words.groupBy(F.lower("word").alias("word"), "filename").agg(F.count("*").alias("count"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kopek.functions.money import MONEY, to_money
+from kopek.operators.spread import spread
 from kopek.plans.bank_history import FIRST_MONTH, LAST_MONTH
 from kopek.sinks import write_parquet
 from kopek.sources.tables import read_table
@@ -27,10 +28,12 @@ def end_of_day_balances(balances: DataFrame, last_day: dt.date | None = None) ->
     """``account_id, on_date, balance`` per account and dated day, up to ``last_day`` if given.
 
     Undated rows, missing balances and balances too large for money are left out.
+    The rows are dealt by account, ready for windows over an account's days.
     """
     wanted = F.col("on_date") <= F.lit(last_day) if last_day else F.col("on_date").isNotNull()
     dated = balances.where(wanted).select("account_id", "on_date", to_money("balance_out_rub").alias("balance"))
-    return dated.where("balance IS NOT NULL").groupBy("account_id", "on_date").agg(F.max("balance").alias("balance"))
+    dated = spread(dated.where("balance IS NOT NULL"), "account_id", "on_date")
+    return spread(dated.groupBy("account_id", "on_date").agg(F.max("balance").alias("balance")), "account_id")
 
 
 def average_daily_balance(

@@ -4,8 +4,9 @@ The binary file source streams new files (oldest first, tracked in its
 checkpoint).  Each batch keeps the files the glob mask selects, decodes them
 and writes them to ``<table>/batch_id=<n>``; a replayed batch rewrites its
 own folder, so no file is packed twice.  Zero-byte files never reach a file
-source, so every batch also has tasks list the selected zero-byte files and
-packs those not yet in the table.
+source, so tasks list the selected ones, and those not yet in the table are
+packed too: with every batch of a stream that goes on, and with the first one
+of a run that takes only the files there at its start.
 """
 
 from __future__ import annotations
@@ -22,17 +23,22 @@ _PACKED_SCHEMA = "filename string, content string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _pack_batch(spark: SparkSession, folder: str, mask: str, table: str):
+def _pack_batch(spark: SparkSession, folder: str, mask: str, table: str, list_once: bool):
     root = qualified_folder(spark, folder)
     pattern = selection_regex(root, mask)
+    listed = False
 
     def pack(batch: DataFrame, batch_id: int) -> None:
+        nonlocal listed
         rows = batch.where(F.col("path").rlike(pattern)).select(
             F.col("path").alias("filename"), decode_utf8(F.col("content")).alias("content")
         )
-        packed = published_rows(spark, table, _PACKED_SCHEMA).where(F.col("batch_id") < batch_id)
-        empty = empty_files(spark, folder, mask).select("filename", F.lit("").alias("content"))
-        publish_batch(rows.unionByName(empty.join(packed, "filename", "left_anti")), batch_id, table)
+        if not (listed and list_once):
+            packed = published_rows(spark, table, _PACKED_SCHEMA).where(F.col("batch_id") < batch_id)
+            empty = empty_files(spark, folder, mask).select("filename", F.lit("").alias("content"))
+            rows = rows.unionByName(empty.join(packed, "filename", "left_anti"))
+        publish_batch(rows, batch_id, table)
+        listed = True
 
     return pack
 
@@ -64,7 +70,7 @@ def start_file_packing_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
         reader.load(folder)
-        .writeStream.foreachBatch(_pack_batch(spark, folder, mask, table))
+        .writeStream.foreachBatch(_pack_batch(spark, folder, mask, table, available_now))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
