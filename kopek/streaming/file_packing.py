@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kopek.functions.text import decode_utf8
 from kopek.sources.files import empty_files, qualified_folder, selection_regex
+from kopek.streaming.arrivals import arriving_files
 from kopek.streaming.changelog import compact, publish_batch, published_rows
 
 _PACKED_SCHEMA = "filename string, content string"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _pack_batch(spark: SparkSession, folder: str, mask: str, table: str, list_once: bool):
@@ -51,26 +51,28 @@ def start_file_packing_stream(
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     available_now: bool = True,
     max_file_age: str = "36500d",
 ) -> StreamingQuery:
     """Pack files that ``mask`` selects in ``folder`` into ``table`` as they arrive.
 
+    ``max_files_per_trigger`` or ``max_bytes_per_trigger`` bounds a batch; for many
+    small files the latter takes far fewer batches.
+
     A file is read whatever its age; Spark then remembers every file name it has
     seen.  A smaller ``max_file_age`` (before the newest file) bounds that memory
     but skips older files that arrive late.
     """
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("maxFileAge", max_file_age)
+    files = arriving_files(
+        spark,
+        folder,
+        max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger,
+        max_file_age=max_file_age,
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
-        reader.load(folder)
-        .writeStream.foreachBatch(_pack_batch(spark, folder, mask, table, available_now))
+        files.writeStream.foreachBatch(_pack_batch(spark, folder, mask, table, available_now))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
