@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kopek.plans.tags import html_lines, tag_counts, tag_counts_markup, tag_filter, tag_tokens
 from kopek.sources.files import qualified_folder
+from kopek.streaming.arrivals import arriving_files
 from kopek.streaming.changelog import compact, current_rows, publish_batch
 
 _PUBLISHED_SCHEMA = "Tag string, Count bigint"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def start_tag_counts_stream(
@@ -27,6 +27,7 @@ def start_tag_counts_stream(
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     available_now: bool = True,
     mode: str = "line",
     max_file_age: str = "36500d",
@@ -36,20 +37,22 @@ def start_tag_counts_stream(
     ``mode`` is ``"line"`` (the whitespace-run tokenizer) or ``"markup"``
     (every ``<...>`` tag), as in the batch job.
 
+    ``max_files_per_trigger`` or ``max_bytes_per_trigger`` bounds a batch; for many
+    small files the latter takes far fewer batches.
+
     A file is read whatever its age; Spark then remembers every file name it has
     seen.  A smaller ``max_file_age`` (before the newest file) bounds that memory
     but skips older files that arrive late.
     """
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.html")
-        .option("maxFileAge", max_file_age)
+    arriving = arriving_files(
+        spark,
+        folder,
+        max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger,
+        max_file_age=max_file_age,
+        path_glob="*.html",
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder).select("path", F.col("content").alias("body"))
+    files = arriving.select("path", F.col("content").alias("body"))
     lines = html_lines(files, qualified_folder(spark, folder))
     if mode == "line":
         counts = tag_counts(tag_filter(tag_tokens(lines)))
