@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
+from decimal import Decimal
 
 import pytest
 
@@ -14,10 +16,10 @@ from tests.conftest import table_root
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF")
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -135,3 +137,30 @@ def test_tag_job_plan_stays_in_the_jvm(spark, scratch_dir):
         text = plan_text(count_tags_in_folder(spark, os.path.join(scratch_dir, "www"), splittable=splittable))
         assert not any(node in text for node in PYTHON_NODES)
         assert "partial_count" in text
+
+
+def test_ledger_totals_are_broadcast_to_the_accounts(spark):
+    # Joined by ledger, most accounts of a large bank would meet in one task.
+    tables = bank.BankTables(
+        customers=spark.createDataFrame([(1, "Ann")], "id long, name string"),
+        accounts=spark.createDataFrame(
+            [(1, 1, "a", "40817"), (2, 1, "b", "40817")],
+            "id long, customer_id long, account_number string, ledger_account string",
+        ),
+        balances=spark.createDataFrame(
+            [(1, dt.date(2021, 1, 1), Decimal("2")), (2, dt.date(2021, 1, 1), Decimal("3"))],
+            "account_id long, on_date date, balance_out_rub decimal(28,3)",
+        ),
+        parsed_contracts=spark.createDataFrame([("Ann", "C1")], "name string, CN string"),
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = bank.balance_report(tables)
+        plan = plan_text(report, "simple")
+        rows = report.select("id", "sum_balance").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.splitlines() if "Join" in line and "ledger" in line.partition("Join")[2]]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+    assert sorted(tuple(row) for row in rows) == [(1, Decimal("5.00")), (2, Decimal("5.00"))]
