@@ -7,10 +7,12 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from kopek.jobs.balance_report import BankDatabase
 from kopek.jobs.customer_statements import customer_statements, run_customer_statements
 from kopek.jobs.word_index import run_word_index, word_index
+from kopek.operators.spread import sorted_parts
 from kopek.plans.bank import BankTables
 from tests.conftest import table_root
 from tests.oracle import assert_same_rows, check_sql
@@ -79,3 +81,11 @@ def test_statements_of_any_formatter(spark, scratch_dir):
 def test_statements_need_an_output_location(spark):
     with pytest.raises(ValueError, match="output_path"):
         run_customer_statements(spark, bank=BankDatabase(parquet_folder="any"), output_path="")
+
+
+def test_rows_are_sorted_in_many_small_parts(spark):
+    # Merged by their compressed size, parts could take many times that in memory.
+    parts = sorted_parts(spark.range(10_000).select((10_000 - F.col("id")).alias("n")), "n")
+    found = parts.select("n", F.spark_partition_id().alias("part")).collect()
+    assert [row.n for row in found] == list(range(1, 10_001))
+    assert len({row.part for row in found}) > 150
