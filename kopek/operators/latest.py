Shuffle the date and balance of balance_report_as_of once per row

Symptom: balance_report_as_of wrote 263 MB and read 333 MB of shuffle for 0.09 GB of tables.
Evidence: the largest exchange was the balance history by account, and each of its rows held the date and the balance twice, as ranking and as result.
Fix: top_per_key takes ranking columns by name and keeps one copy of those that are also results; the balance rankings name their columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 674 -> 450 s, shuffle 2.62 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2340 -> 2047 s, shuffle 16.34 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.63 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 472 -> 441 s, shuffle 2.58 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -22,28 +22,30 @@ from pyspark.sql import functions as F
 def top_per_key(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[Column | str],
     payload: Sequence[str],
 ) -> DataFrame:
     """One row per distinct ``keys``: the payload of the row ranking first.
 
     Rows are ranked by ``order`` descending, left to right; rows tied on the
-    whole tuple are equal for the result.
+    whole tuple are equal for the result.  A payload column that ``order``
+    gives by name is packed, and so shuffled, only once.
     """
+    ranked = [c for c in order if isinstance(c, str)]
     packed = F.struct(
-        *[c.alias(f"_rank{i}") for i, c in enumerate(order)],
-        *[F.col(p).alias(p) for p in payload],
+        *[F.col(c) if isinstance(c, str) else c.alias(f"_rank{i}") for i, c in enumerate(order)],
+        *[F.col(p) for p in payload if p not in ranked],
     )
     return df.groupBy(*keys).agg(F.max(packed).alias("_top")).select(
         *keys, *[F.col(f"_top.{p}").alias(p) for p in payload]
     )
 
 
-def latest_value_order(date_col: str, value_col: str) -> list[Column]:
+def latest_value_order(date_col: str, value_col: str) -> list[Column | str]:
     """Ranking of balance-like rows: undated first, then later date, then larger value."""
-    return [F.col(date_col).isNull(), F.col(date_col), F.col(value_col)]
+    return [F.col(date_col).isNull(), date_col, value_col]
 
 
-def latest_dated_order(date_col: str, value_col: str) -> list[Column]:
+def latest_dated_order(date_col: str, value_col: str) -> list[Column | str]:
     """Ranking of dated rows only: later date, then larger value (NULL last)."""
-    return [F.col(date_col), F.col(value_col)]
+    return [date_col, value_col]

@@ -28,7 +28,8 @@ _PUBLISHED_SCHEMA = "id bigint, balance_out_rub decimal(28,3)"
 def latest_balance_updates(balances: DataFrame) -> DataFrame:
     """Streaming aggregate: per account, the winning ``(on_date, balance_out_rub)``."""
     order = latest_value_order("on_date", "balance_out_rub")
-    packed = F.struct(*[c.alias(f"_rank{i}") for i, c in enumerate(order)])
+    columns = [F.col(c) if isinstance(c, str) else c for c in order]
+    packed = F.struct(*[c.alias(f"_rank{i}") for i, c in enumerate(columns)])
     return balances.groupBy(F.col("account_id").alias("id")).agg(
         F.max(F.struct(packed.alias("rank"), F.col("on_date"), F.col("balance_out_rub"))).alias("top")
     ).select("id", "top.on_date", "top.balance_out_rub")

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 
+from kopek.operators.latest import latest_dated_order, latest_value_order, top_per_key
 from kopek.plans import bank, bank_history, tags
 from tests.conftest import table_root
 
@@ -46,6 +47,31 @@ def test_latest_balance_combines_before_the_shuffle(spark):
     assert not any(n.startswith("Window") for n in nodes)
 
 
+@pytest.mark.parametrize("order", [latest_value_order, latest_dated_order])
+def test_ranked_columns_are_shuffled_once(spark, order):
+    rows = spark.createDataFrame(
+        [
+            (1, dt.date(2021, 1, 2), Decimal("5"), "a"),
+            (1, dt.date(2021, 1, 2), Decimal("7"), "b"),
+            (1, dt.date(2021, 1, 2), None, "c"),
+            (1, dt.date(2021, 1, 1), Decimal("9"), "d"),
+            (2, dt.date(2021, 1, 1), None, None),
+            (None, dt.date(2021, 1, 1), Decimal("1"), "e"),
+        ]
+        * 2,
+        "id long, on_date date, value decimal(28,3), note string",
+    )
+    top = top_per_key(rows, ["id"], order("on_date", "value"), ["value", "note", "on_date"])
+    packed = re.search(r"partial_max\((.*)\)", plan_text(top)).group(1)
+    assert len(re.findall(r"\bvalue#", packed)) == 1
+    assert {tuple(row) for row in top.collect()} == {
+        (1, Decimal("7"), "b", dt.date(2021, 1, 2)),
+        (2, None, None, dt.date(2021, 1, 1)),
+        (None, Decimal("1"), "e", dt.date(2021, 1, 1)),
+    }
+    assert top.count() == 3
+
+
 def test_as_of_filter_reaches_the_scan(spark):
     text = plan_text(bank.latest_balance_as_of_at(spark, table_root("sf0.01")))
     pushed = re.findall(r"PushedFilters: \[(.*)\]", text)
