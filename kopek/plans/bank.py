Join names to the accounts of balance_report after the balances

Symptom: balance_report wrote 249 MB and read 305 MB of shuffle for 0.09 GB of tables.
Evidence: every account took its owner's name along into the shuffle by account, and was then shuffled by name twice just to count the contracts of that name.
Fix: accounts get their balance and customers their number of contracts before the two are joined, so only the final fan-out moves accounts by name.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 545 -> 491 s, shuffle 2.59 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2369 -> 2152 s, shuffle 16.19 -> 10.82 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.74 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 578 -> 530 s, shuffle 2.55 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -79,10 +79,16 @@ class BankTables:
 # Building blocks
 
 
-def customer_accounts(t: BankTables) -> DataFrame:
+def customer_accounts(
+    t: BankTables, balances: DataFrame | None = None, contracts: DataFrame | None = None
+) -> DataFrame:
     """Accounts whose ``customer_id`` is a customer's id, with the owner's name.
 
-    Columns: name, account_number, ledger, id (the account id).
+    Columns: name, account_number, ledger, id (the account id).  ``balances``
+    (``id``, ``act_balance``) and ``contracts`` (``name``, ``contracts``) each add
+    their second column, NULL without a match.  They are joined to the accounts
+    and to the customers before these meet, so no account is shuffled by name
+    and none carries its owner's name through the shuffle by account.
     """
     customers = t.customers.select(F.col("id").alias("_owner"), "name")
     accounts = t.accounts.select(
@@ -91,9 +97,14 @@ def customer_accounts(t: BankTables) -> DataFrame:
         "account_number",
         F.col("ledger_account").alias("ledger"),
     )
-    return accounts.join(customers, "_owner", "inner").select(
-        "name", "account_number", "ledger", "id"
-    )
+    columns = ["name", "account_number", "ledger", "id"]
+    if balances is not None:
+        accounts = accounts.join(balances, "id", "left")
+        columns.append("act_balance")
+    if contracts is not None:
+        customers = customers.join(contracts, "name", "left")
+        columns.append("contracts")
+    return accounts.join(customers, "_owner", "inner").select(*columns)
 
 
 def latest_balance_unrounded(balances: DataFrame) -> DataFrame:
@@ -174,8 +185,7 @@ def contract_counts(t: BankTables) -> DataFrame:
 def _counted_accounts(t: BankTables, balances: DataFrame | None = None) -> DataFrame:
     """Customer accounts with ``act_balance`` and ``contracts``, the contract rows of their owner's name (NULL: none)."""
     latest = latest_balance(t) if balances is None else balances
-    accounts = customer_accounts(t).join(latest.select("id", "act_balance"), "id", "left")
-    return accounts.join(contract_counts(t), "name", "left")
+    return customer_accounts(t, latest.select("id", "act_balance"), contract_counts(t))
 
 
 def _fanned_out(accounts: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -93,6 +93,40 @@ def test_report_rows(tables):
     assert _sorted(got) == _sorted(EXPECTED_REPORT)
 
 
+def test_report_of_repeated_and_missing_keys(spark):
+    # Made-up rows: a customer and an account loaded twice, missing ids and names, an empty name.
+    report = bank.balance_report(
+        bank.BankTables(
+            customers=spark.createDataFrame(
+                [(1, "Ann"), (1, "Ann"), (2, None), (None, "Bo"), (3, "")], "id long, name string"
+            ),
+            accounts=spark.createDataFrame(
+                [
+                    (10, 1, "a", "L1"),
+                    (10, 1, "a", "L1"),
+                    (None, 1, "b", "L1"),
+                    (11, 2, "c", "L1"),
+                    (12, None, "d", "L1"),
+                    (13, 3, "e", "L2"),
+                    (14, 3, "f", None),
+                ],
+                "id long, customer_id long, account_number string, ledger_account string",
+            ),
+            balances=spark.createDataFrame(
+                [(i, dt.date(2021, 1, 1), D(v)) for i, v in [(10, 5), (None, 6), (11, 7), (12, 8), (13, 1), (14, 9)]],
+                "account_id long, on_date date, balance_out_rub decimal(28,3)",
+            ),
+            parsed_contracts=spark.createDataFrame(
+                [("Ann", "C1"), ("Ann", None), (None, "C2"), ("", "C3")], "name string, CN string"
+            ),
+        )
+    )
+    expected = [("Ann", cn, "a", "L1", 10, D("5.00"), D("47.00")) for cn in ("C1", None)] * 4
+    expected += [("Ann", cn, "b", "L1", None, None, D("47.00")) for cn in ("C1", None)] * 2
+    expected += [(None, None, "c", "L1", 11, D("7.00"), D("47.00")), ("", "C3", "e", "L2", 13, D("1.00"), D("1.00"))]
+    assert _sorted([tuple(r) for r in report.collect()]) == _sorted(expected)
+
+
 def test_report_count_once(tables):
     totals = {r.ledger: r.sum_balance for r in bank.balance_report(tables, count_once=True).collect()}
     assert totals == {"L1": D("130.01"), "L3": D("7.00"), "L2": None}

@@ -89,6 +89,21 @@ def test_month_end_history_has_no_cartesian_product(spark):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_report_accounts_meet_names_last(spark):
+    """No account is shuffled by name before the fan-out, nor with a name by account."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(bank.balance_report_at(spark, table_root("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = {"id": set(), "name": set()}
+    for columns, key in re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)#", text):
+        moved.setdefault(key, set()).update(re.findall(r"(\w+)#", columns))
+    assert "ledger" in moved["id"] and "name" not in moved["id"]
+    assert "name" in moved["name"] and "ledger" not in moved["name"]
+
+
 def test_report_reads_its_inputs_at_most_twice(spark):
     report = bank.balance_report_at(spark, table_root("sf0.01"))
     next(report.toLocalIterator())
