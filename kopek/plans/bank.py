Leave totals and second names out of the fan-out of report_records

Symptom: report_records wrote 175 MB and read 231 MB of shuffle for 0.09 GB of tables.
Evidence: the shuffle that brings accounts to the contracts of their owner's name held that name twice, as value and as key, and a ledger total on every account.
Fix: the join makes its key from the name it already has, and the few ledger totals, which were broadcast before too, are added after the fan-out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 580 -> 508 s, shuffle 2.55 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2920 -> 2680 s, shuffle 15.89 -> 10.58 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.74 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 568 -> 467 s, shuffle 2.50 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -195,12 +195,8 @@ def _fanned_out(accounts: DataFrame, contracts: DataFrame) -> DataFrame:
     accounts or contracts over tasks.  Accounts without a contract meet
     ``_SPREAD`` empty rows made for them, instead of being read a second time.
     """
-    alone = F.col("contracts").isNull()
-    accounts = accounts.select(
-        *[c for c in accounts.columns if c != "contracts"],
-        F.when(alone, F.lit("")).otherwise(F.col("name")).alias("_name"),
-        F.when(alone, F.pmod(F.hash("id"), F.lit(_SPREAD))).otherwise(-1).alias("_spread"),
-    )
+    slot = F.when(F.col("contracts").isNull(), F.pmod(F.hash("id"), F.lit(_SPREAD))).otherwise(-1)
+    accounts = accounts.withColumn("_slot", slot).drop("contracts")
     payload = [c for c in contracts.columns if c != "name"]
     empty = contracts.sparkSession.range(_SPREAD).select(
         F.lit("").alias("_name"),
@@ -208,7 +204,10 @@ def _fanned_out(accounts: DataFrame, contracts: DataFrame) -> DataFrame:
         *[F.lit(None).cast(contracts.schema[c].dataType).alias(c) for c in payload],
     )
     rows = contracts.select(F.col("name").alias("_name"), F.lit(-1).alias("_spread"), *payload)
-    return accounts.join(rows.unionByName(empty), ["_name", "_spread"]).drop("_name", "_spread")
+    # The key is made from the name in the join, so the name is not shuffled twice.
+    name = F.when(F.col("_slot") < 0, F.col("name")).otherwise("")
+    matches = (name == F.col("_name")) & (F.col("_slot") == F.col("_spread"))
+    return accounts.join(rows.unionByName(empty), matches).drop("_slot", "_name", "_spread")
 
 
 def fanned_out_rows(
@@ -216,16 +215,17 @@ def fanned_out_rows(
 ) -> DataFrame:
     """Contract-fanned customer accounts with their ``act_balance``.
 
-    ``totals`` (``ledger``, ``sum_balance``) adds each ledger's total.  Balance and
-    total are attached to each account before the fan-out, so the many rows of a
-    busy name or ledger are never shuffled by account or ledger.
+    ``totals`` (``ledger``, ``sum_balance``) adds each ledger's total.  The balance is
+    attached to each account before the fan-out, and the total is broadcast to the
+    fanned-out rows, so the many rows of a busy name or ledger are never shuffled by
+    account or ledger, and no total is shuffled with an account.
     """
-    accounts = _counted_accounts(t, balances)
-    if totals is not None:
-        totals = totals.select(F.col("ledger").alias("_ledger"), "sum_balance")
-        # A bank has few ledgers.  Joined by ledger, most accounts would meet in one task.
-        accounts = accounts.join(F.broadcast(totals), F.col("ledger").eqNullSafe(F.col("_ledger"))).drop("_ledger")
-    return _fanned_out(accounts, contract_names(t))
+    rows = _fanned_out(_counted_accounts(t, balances), contract_names(t))
+    if totals is None:
+        return rows
+    totals = totals.select(F.col("ledger").alias("_ledger"), "sum_balance")
+    # A bank has few ledgers.  Joined by ledger, most accounts would meet in one task.
+    return rows.join(F.broadcast(totals), F.col("ledger").eqNullSafe(F.col("_ledger"))).drop("_ledger")
 
 
 def fanned_out_ledger_totals(t: BankTables, balances: DataFrame | None = None) -> DataFrame:

@@ -89,19 +89,30 @@ def test_month_end_history_has_no_cartesian_product(spark):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_report_accounts_meet_names_last(spark):
-    """No account is shuffled by name before the fan-out, nor with a name by account."""
+@pytest.fixture()
+def report_exchanges(spark):
+    """Key and columns of every hash exchange of the report when no table is small enough to be broadcast."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan_text(bank.balance_report_at(spark, table_root("sf0.01")))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    moved = {"id": set(), "name": set()}
-    for columns, key in re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)#", text):
-        moved.setdefault(key, set()).update(re.findall(r"(\w+)#", columns))
-    assert "ledger" in moved["id"] and "name" not in moved["id"]
-    assert "name" in moved["name"] and "ledger" not in moved["name"]
+    found = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)", text)
+    return [(key, set(re.findall(r"(\w+)#", columns))) for columns, key in found]
+
+
+def test_report_accounts_meet_names_last(report_exchanges):
+    """No account is shuffled by name before the fan-out, nor with a name by account."""
+    by_account = set().union(*[columns for key, columns in report_exchanges if key == "id"])
+    by_name = set().union(*[columns for key, columns in report_exchanges if key == "name"])
+    assert "ledger" in by_account and "name" not in by_account
+    assert "name" in by_name and "ledger" not in by_name
+
+
+def test_fan_out_shuffles_names_once_and_no_totals(report_exchanges):
+    fan_out = [columns for _, columns in report_exchanges if {"name", "account_number"} <= columns]
+    assert fan_out == [{"name", "account_number", "ledger", "id", "act_balance", "_slot"}]
 
 
 def test_report_reads_its_inputs_at_most_twice(spark):
